@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_SETTINGS as D
-from cohortlens.operators import approx, churn, cleaning, cohorts, insights, profiling, revenue
-from cohortlens.sources.tables import read_invoice_lines
+from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, profiling, revenue
+from cohortlens.sources import feed
+from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,3 +285,22 @@ def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cleaning_checks(_valid(spark, data_dir))
+
+
+# Feed -----------------------------------------------------------------------------------------------------------
+
+
+def load_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.load_invoice_csv(read_invoice_feed(spark, data_dir))
+
+
+def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.quarantine_feed_lines(read_invoice_feed(spark, data_dir))
+
+
+def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_audit.duplicate_feed_files(read_invoice_feed(spark, data_dir))
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_audit.feed_arrival_lag(read_invoice_feed(spark, data_dir))
