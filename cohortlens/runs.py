@@ -7,12 +7,17 @@ DataFrames and explicit parameters; these functions only wire the stored tables
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_SETTINGS as D
 from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, profiling, revenue
+from cohortlens.plans import reports
 from cohortlens.sources import feed
-from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines
+from cohortlens.sources.store import checkpoint_root
+from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines, read_report_dates
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +36,12 @@ def _cells(spark: SparkSession, data_dir: str, cutoff=D.cutoff) -> DataFrame:
     return cohorts.cohort_cells(_sales(spark, data_dir, cutoff))
 
 
+def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job stores its outputs: under spark.checkpoint.dir, one folder per job and input folder."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "cohortlens", job, key)
+
+
 def _status(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_status(_valid(spark, data_dir), D.snapshot, D.churn_days)
 
@@ -304,3 +315,30 @@ def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.feed_arrival_lag(read_invoice_feed(spark, data_dir))
+
+
+# Jobs -----------------------------------------------------------------------------------------------------------
+
+
+def cohort_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_report_job(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "cohort_report"), D)
+
+
+def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_report_job(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "churn_report"), D)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.data_quality_report(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "data_quality"), D)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.publish_views(spark, _raw(spark, data_dir), D)
+
+
+def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_series(_valid(spark, data_dir), read_report_dates(spark, data_dir))
+
+
+def churn_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_series(_valid(spark, data_dir), read_report_dates(spark, data_dir))

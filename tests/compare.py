@@ -1,0 +1,72 @@
+"""Row comparison between a Spark DataFrame and a DuckDB result, as multisets or in order."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("invoice_lines", "invoice_feed", "report_dates")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with the stored tables of data_dir registered as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(data_dir, t + ".parquet")
+        if os.path.exists(path):
+            con.execute("CREATE VIEW {} AS SELECT * FROM read_parquet('{}')".format(t, path))
+    return con
+
+
+def norm(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v.to_integral_value() else v
+    if isinstance(v, int):
+        return Decimal(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalize_rows(rows):
+    out = []
+    for r in rows:
+        t = []
+        for v in r:
+            n = norm(v)
+            if isinstance(n, Decimal):
+                n = n.normalize()
+            t.append(n)
+        out.append(tuple(t))
+    return out
+
+
+def diff(spark_rows, duck_rows, ordered: bool = False, limit: int = 5) -> str | None:
+    """None when equal; else a short description of the first differences."""
+    a = normalize_rows(spark_rows)
+    b = normalize_rows(duck_rows)
+    if not ordered:
+        a = sorted(a, key=key)
+        b = sorted(b, key=key)
+    if a == b:
+        return None
+    msg = ["rows: spark={} duckdb={}".format(len(a), len(b))]
+    sa, sb = set(a), set(b)
+    only_a = [r for r in a if r not in sb][:limit]
+    only_b = [r for r in b if r not in sa][:limit]
+    msg.append("only spark: {}".format(only_a))
+    msg.append("only duckdb: {}".format(only_b))
+    if not only_a and not only_b:
+        msg.append("same rows, different order or multiplicity")
+    return "\n".join(msg)
