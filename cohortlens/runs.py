@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_SETTINGS as D
 from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, profiling, revenue
-from cohortlens.plans import reports
+from cohortlens.plans import incremental, ingest, reports
 from cohortlens.sources import feed
 from cohortlens.sources.store import checkpoint_root
 from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines, read_report_dates
@@ -342,3 +342,22 @@ def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.churn_series(_valid(spark, data_dir), read_report_dates(spark, data_dir))
+
+
+# Ingestion ------------------------------------------------------------------------------------------------------
+
+
+def append_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.append_feed_files(spark, read_invoice_feed(spark, data_dir), job_dir(spark, data_dir, "feed_ingest"))
+
+
+def merge_feed_into_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = append_feed_files(spark, data_dir)
+    table_dir = os.path.join(job_dir(spark, data_dir, "line_table"), "invoice_lines")
+    return ingest.merge_feed_into_lines(spark, _raw(spark, data_dir), loaded, table_dir)
+
+
+def incremental_cohort_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.incremental_cohort_refresh(
+        spark, _raw(spark, data_dir), read_invoice_feed(spark, data_dir), job_dir(spark, data_dir, "incremental_cells"), D.cutoff
+    )

@@ -97,3 +97,40 @@ def store(spark: SparkSession, root: str, name: str, df: DataFrame, partition_by
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return StoredTable(spark, os.path.join(root, name)).read()
+
+
+class PartTable:
+    """A Parquet table grown by immutable parts, each under `part=<id>`; readers pick which parts count.
+
+    Writing a part does not publish it: the caller records part ids in a ledger (itself a part table whose parts
+    publish themselves) and reads only the parts the ledger names. A part written by a job that stopped before its
+    ledger entry is simply never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write_part(self, df: DataFrame, part: str, partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(os.path.join(self.path, "part={}".format(part)))
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def read_parts(self, parts: DataFrame, schema: T.StructType) -> DataFrame:
+        """Rows of the parts listed in `parts` (a one-column DataFrame `part`); empty before the first part."""
+        full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
+        if not self.exists():
+            return self.spark.createDataFrame([], full).drop("part")
+        data = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        return data.join(F.broadcast(parts.select("part").distinct()), "part", "left_semi").drop("part")
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """Every part, with its `part` column; for ledgers, whose every part is committed by being written."""
+        full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
+        if not self.exists():
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
