@@ -13,13 +13,14 @@ INVOICE_DATE_REGEX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]
 def parse_invoice_ts(text: Column) -> Column:
     """Invoice text to TIMESTAMP_NTZ; any other form, an impossible date or time, '' or NULL gives NULL.
 
-    The parts are cut out with one regular expression and assembled with `try_make_timestamp_ntz`, which rejects
-    impossible dates (2/30) instead of failing the query, and never shifts wall-clock times across time zones.
+    One regular expression checks the form and one split cuts out the parts; `try_make_timestamp_ntz` then
+    rejects impossible values (2/30, hour 24, minute 60) instead of failing the query, and never shifts
+    wall-clock times across time zones.
     """
-    month, day, year, hour, minute = (F.regexp_extract(text, INVOICE_DATE_REGEX, i).cast("int") for i in range(1, 6))
-    ok = text.rlike(INVOICE_DATE_REGEX) & (hour <= 23) & (minute <= 59)
+    parts = F.split(text, "[/ :]")
+    month, day, year, hour, minute = (F.try_element_at(parts, F.lit(i + 1)).cast("int") for i in range(5))
     return F.when(
-        ok,
+        text.rlike(INVOICE_DATE_REGEX),
         F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0)),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import as_date
 from cohortlens.functions.dates import months_apart
-from cohortlens.functions.exact import money_ratio, round_div, unscaled
+from cohortlens.functions.exact import money_per_count, money_ratio, round_div, unscaled
 from cohortlens.operators.cohorts import cells_from_spend, customer_cohorts
 from cohortlens.operators.revenue import with_arpu, with_month0_revenue
 
@@ -118,3 +118,26 @@ def retention_vs_peers_from_cells(cells: DataFrame, cohorts: DataFrame, cutoff:
 
 def retention_vs_peers(sales: DataFrame, spend: DataFrame, cutoff: dt.date | str = dt.date(2011, 12, 1)) -> DataFrame:
     return retention_vs_peers_from_cells(cells_from_spend(spend), customer_cohorts(sales), cutoff)
+
+
+def cohort_ltv_from_cells(cells: DataFrame) -> DataFrame:
+    """Cumulative revenue per original cohort member by age: the lifetime-value curve of each cohort.
+
+    ltv at age k = (revenue of ages 0..k) ÷ customers at age 0, exact and rounded half away from zero. The running
+    sum is a window over the small cell table, ordered by age within a cohort.
+    """
+    by_cohort = Window.partitionBy("cohort_month").orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.max(F.when(F.col("month_index") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    staged = cells.select(
+        "cohort_month",
+        "month_index",
+        F.sum("revenue").over(by_cohort).cast("decimal(18,2)").alias("cumulative_revenue"),
+        size.alias("cohort_size"),
+    )
+    return staged.select(
+        "cohort_month",
+        "month_index",
+        "cohort_size",
+        "cumulative_revenue",
+        money_per_count(F.col("cumulative_revenue"), F.col("cohort_size")).alias("ltv"),
+    ).orderBy("cohort_month", "month_index")

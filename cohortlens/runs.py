@@ -165,6 +165,10 @@ def negative_churn_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.negative_churn_months_from_cells(_cells(spark, data_dir), 100)
 
 
+def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cohort_ltv_from_cells(_cells(spark, data_dir))
+
+
 def retention_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir)
     return insights.retention_vs_peers_from_cells(cohorts.cohort_cells(sales), cohorts.customer_cohorts(sales), D.cutoff)

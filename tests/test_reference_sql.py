@@ -1,0 +1,31 @@
+"""Every report that SQL can state exactly agrees with its reference SQL run by DuckDB on the same tables."""
+
+import pytest
+
+from cohortlens import reference_sql, runs
+from tests.compare import diff, duck
+from tests.conftest import data_dir
+
+# Reports whose rows come in a fully determined order.
+ORDERED = {
+    "retention_counts", "retention_pct", "arpu_matrix", "revenue_matrix", "nrr_matrix", "cohort_revenue",
+    "cohort_churn", "cohort_health", "arpu_growth", "revenue_recovery", "negative_churn_months", "retention_vs_peers",
+    "least_active_customer", "cohort_ltv", "stock_code_length_histogram", "cohort_report_job", "report_series", "churn_series",
+}
+
+SQL = reference_sql.all_reference_sql()
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request):
+    path = data_dir(request.param)
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_report_matches_reference_sql(spark, tables, name):
+    path, con = tables
+    got = [tuple(r) for r in getattr(runs, name)(spark, path).collect()]
+    want = con.execute(SQL[name]).fetchall()
+    problem = diff(got, want, ordered=name in ORDERED)
+    assert problem is None, problem
