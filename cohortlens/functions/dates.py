@@ -13,16 +13,15 @@ INVOICE_DATE_REGEX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]
 def parse_invoice_ts(text: Column) -> Column:
     """Invoice text to TIMESTAMP_NTZ; any other form, an impossible date or time, '' or NULL gives NULL.
 
-    One regular expression checks the form and one split cuts out the parts; `try_make_timestamp_ntz` then
-    rejects impossible values (2/30, hour 24, minute 60) instead of failing the query, and never shifts
-    wall-clock times across time zones.
+    One regular expression checks the form; text that fails it becomes NULL before the single split, so the split
+    is an unconditional common subexpression that whole-stage codegen evaluates once per row (a split inside a
+    CASE branch would be evaluated once per part). `try_make_timestamp_ntz` then rejects impossible values (2/30,
+    hour 24, minute 60) instead of failing the query, and never shifts wall-clock times across time zones.
     """
-    parts = F.split(text, "[/ :]")
-    month, day, year, hour, minute = (F.try_element_at(parts, F.lit(i + 1)).cast("int") for i in range(5))
-    return F.when(
-        text.rlike(INVOICE_DATE_REGEX),
-        F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0)),
-    )
+    parts = F.split(F.when(text.rlike(INVOICE_DATE_REGEX), text), "[/ :]")
+    # A text that passed the check splits into exactly five parts: month, day, year, hour, minute.
+    month, day, year, hour, minute = (parts.getItem(i).cast("int") for i in range(5))
+    return F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0))
 
 
 def month_start(c: Column) -> Column:

@@ -60,14 +60,16 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
 
     lag_minutes is rounded down and can be negative; wall-clock values are compared without a time zone.
     """
-    lines = parsed_lines(feed)
     ok = F.col("reason").isNull()
-    ts = F.when(ok, parse_invoice_ts(F.col("invoice_date")))
+    # The parse is projected once per line, ahead of the aggregate, rather than repeated inside min and max.
+    lines = parsed_lines(feed).select(
+        "file_name", "arrived_at", ok.alias("ok"), parse_invoice_ts(F.when(ok, F.col("invoice_date"))).alias("ts")
+    )
     per_file = lines.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
-        F.count_if(ok).alias("data_rows"),
-        F.min(ts).alias("first_invoice_ts"),
-        F.max(ts).alias("last_invoice_ts"),
+        F.count_if("ok").alias("data_rows"),
+        F.min("ts").alias("first_invoice_ts"),
+        F.max("ts").alias("last_invoice_ts"),
     )
     # Files holding only a header or blank lines have no parsed line; they still get a row.
     files = feed.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
