@@ -7,7 +7,7 @@ sketch instead of every customer id. Cell keys stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import PRODUCT_CODE_PATTERN, as_date
@@ -24,14 +24,19 @@ def approx_retention_counts(valid: DataFrame, cutoff) -> DataFrame:
     """Estimated distinct active customers per non-empty (cohort, age) cell, and the estimated retention.
 
     Product lines before the cutoff only; duplicate lines do not change a distinct count, so the exact
-    deduplication of the sales stage is skipped. Each customer's cohort is an exact minimum.
+    deduplication of the sales stage is skipped. The lines are first reduced to distinct (customer, month) pairs,
+    which map-side partial aggregation does before any shuffle, so a customer holding a third of all lines sends
+    one row per month. Each customer's cohort is an exact minimum over that small table, taken with a window whose
+    partitions hold at most one row per month of a customer; no join ever meets the line table.
     """
     cut = as_date(cutoff)
-    lines = valid.filter(
-        F.col("stock_code").rlike(PRODUCT_CODE_PATTERN) & (F.col("invoice_ts") < F.lit(cut).cast("timestamp_ntz"))
-    ).select("customer_id", month_start(F.col("invoice_ts")).alias("invoice_month"))
-    cohorts = lines.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
-    tagged = lines.join(cohorts, "customer_id").select(
+    months = (
+        valid.filter(F.col("stock_code").rlike(PRODUCT_CODE_PATTERN) & (F.col("invoice_ts") < F.lit(cut).cast("timestamp_ntz")))
+        .select("customer_id", month_start(F.col("invoice_ts")).alias("invoice_month"))
+        .distinct()
+    )
+    by_customer = Window.partitionBy("customer_id")
+    tagged = months.withColumn("cohort_month", F.min("invoice_month").over(by_customer)).select(
         "customer_id", "cohort_month", months_apart(F.col("invoice_month"), F.col("cohort_month")).alias("month_index")
     )
     cells = tagged.groupBy("cohort_month", "month_index").agg(
