@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 INVOICE_DATE_REGEX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 
+# Spark datetime pattern of the same form; single letters accept one or two digits.
+INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
+
+
 def parse_invoice_ts(text: Column) -> Column:
     """Invoice text to TIMESTAMP_NTZ; any other form, an impossible date or time, '' or NULL gives NULL.
 
-    One regular expression checks the form; text that fails it becomes NULL before the single split, so the split
-    is an unconditional common subexpression that whole-stage codegen evaluates once per row (a split inside a
-    CASE branch would be evaluated once per part). `try_make_timestamp_ntz` then rejects impossible values (2/30,
-    hour 24, minute 60) instead of failing the query, and never shifts wall-clock times across time zones.
+    One regular expression checks the form, then Spark's datetime parser reads the text once. `try_to_timestamp`
+    only guards: it is NULL for impossible values (2/30, hour 24, minute 60) where the strict parser would fail
+    the query. The value itself comes from `to_timestamp_ntz`, which keeps the wall-clock time, so a time that
+    falls in a daylight-saving gap of the session zone is not shifted. Filters pushed below this projection repeat
+    the whole expression, so it is kept to one regular expression and two parses per evaluation.
     """
-    parts = F.split(F.when(text.rlike(INVOICE_DATE_REGEX), text), "[/ :]")
-    # A text that passed the check splits into exactly five parts: month, day, year, hour, minute.
-    month, day, year, hour, minute = (parts.getItem(i).cast("int") for i in range(5))
-    return F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0))
+    fmt = F.lit(INVOICE_DATE_PATTERN)
+    readable = text.rlike(INVOICE_DATE_REGEX) & F.try_to_timestamp(text, fmt).isNotNull()
+    return F.when(readable, F.to_timestamp_ntz(text, fmt))
 
 
 def month_start(c: Column) -> Column:

@@ -163,31 +163,35 @@ def _null_safe_key(left: DataFrame, right: DataFrame, columns) -> list:
 def merge_surplus(target: DataFrame, source: DataFrame) -> DataFrame:
     """Source rows beyond what the target already holds: per distinct row, max(0, source count − target count).
 
-    Source rows are numbered within groups of equal rows; a row is surplus when its number exceeds the target's
-    count of that row. Only target rows equal to some source row are counted, so the target is filtered by a
-    semi-join before its aggregation.
+    Both sides are counted per distinct row, which partial aggregation does before any shuffle, so a row repeated a
+    third of all times travels as one count, never as a third of the data in one task. Only target rows equal to
+    some source row are counted: the target meets the distinct source rows in a semi-join, which adaptive
+    execution turns into a broadcast when the source rows turn out small. The surplus copies are then generated
+    from the counts.
     """
     cols = list(RAW_COLUMNS)
-    src = source.select(*cols, *[c for c in ("file_name", "line_no") if c in source.columns])
-    order = [F.col(c) for c in ("file_name", "line_no") if c in src.columns] or [F.lit(0)]
-    numbered = src.withColumn("__n", F.row_number().over(Window.partitionBy(*cols).orderBy(*order)))
-    keys = src.select(*cols).distinct()
+    src = source.groupBy(*cols).agg(F.count("*").alias("__want"))
+    keys = src.select(*cols)
     touched = target.select(*cols).join(keys, _null_safe_key(target, keys, cols), "left_semi")
-    counts = touched.groupBy(*cols).agg(F.count("*").alias("__have"))
-    joined = numbered.join(counts, _null_safe_key(numbered, counts, cols), "left").select(
-        *[numbered[c] for c in cols], numbered["__n"], counts["__have"]
+    have = touched.groupBy(*cols).agg(F.count("*").alias("__have"))
+    joined = src.join(have, _null_safe_key(src, have, cols), "left").select(
+        *[src[c] for c in cols], (src["__want"] - F.coalesce(have["__have"], F.lit(0))).alias("__extra")
     )
-    return joined.filter(F.col("__n") > F.coalesce(F.col("__have"), F.lit(0))).select(*cols)
+    surplus = joined.filter(F.col("__extra") > 0)
+    return surplus.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__extra").cast("int"))).alias("__copy")).select(*cols)
 
 
 def merge_feed_into_lines(spark: SparkSession, target: DataFrame, source: DataFrame, table_dir: str) -> DataFrame:
     """Merge source rows into the stored line table at table_dir (seeded from target), in one commit.
 
     Each distinct row ends up max(target count, source count) times: lines already present are not added again,
-    new lines are, and the target's own repeated rows stay. The merged table is committed as one new version; a
-    second merge with the same source commits the same rows.
+    new lines are, and the target's own repeated rows stay. The merge commits the stored table's current rows plus
+    the surplus rows as its new content; only the surplus is written, so the cost grows with the source, not with
+    the table. A second merge with the same source finds no surplus and commits the same rows. On the first run
+    the table is seeded with a copy of target.
     """
     table = StoredTable(spark, table_dir)
-    current = table.read() if table.exists() else target.select(*RAW_COLUMNS)
-    merged = current.select(*RAW_COLUMNS).unionByName(merge_surplus(current, source))
-    return table.write(merged).select(*RAW_COLUMNS)
+    if not table.exists():
+        table.write(target.select(*RAW_COLUMNS), note="seed")
+    current = table.read().select(*RAW_COLUMNS)
+    return table.append(merge_surplus(current, source), note="merge").select(*RAW_COLUMNS)

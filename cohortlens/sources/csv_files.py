@@ -58,4 +58,12 @@ def write_invoice_csv(raw: DataFrame, path: str) -> None:
     Values are quoted only where needed; a NULL is written as an empty field and read back as `''` in text columns.
     """
     renamed = raw.select(*[F.col(c).alias(h) for c, h in zip(INVOICE_LINES_SCHEMA.fieldNames(), EXPORT_HEADER)])
-    renamed.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    (
+        renamed.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

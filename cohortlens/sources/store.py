@@ -1,9 +1,11 @@
 """Stored tables with atomic replacement, and ledgers that make multi-step jobs restartable.
 
-A stored table lives in a folder of immutable versions: every write goes to a fresh `v=<id>` subfolder and becomes
-visible only when a one-row commit record is appended to `_commits`. Readers take the newest committed version, so
-a job that stops halfway leaves the previous version in place, and a rerun simply commits a newer one. Nothing is
-ever overwritten or deleted, which also keeps the commit safe on object stores without atomic renames.
+A stored table lives in a folder of immutable data folders: every write goes to a fresh `v=<id>` subfolder and
+becomes visible only when a one-row commit record is appended to `_commits`. The record names the data folders that
+make up the table from then on: only the new one after a replace, the previous ones plus the new one after an
+append, so an append writes only its own rows. Readers take the newest commit, so a job that stops halfway leaves
+the previous table in place, and a rerun simply commits a newer one. Nothing is ever overwritten or deleted, which
+also keeps the commit safe on object stores without atomic renames.
 
 Where stored outputs go is up to the caller; `checkpoint_root` finds the shared folder the cluster names in
 `spark.checkpoint.dir`.
@@ -25,9 +27,15 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.StringType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("note", T.StringType(), True),
+        T.StructField("folders", T.ArrayType(T.StringType(), False), True),
     ]
 )
 
+# Write modes of `save_stage`.
+CREATE = "create"
+REPLACE = "replace"
+APPEND = "append"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`; raises if the session has none."""
@@ -61,33 +69,56 @@ class StoredTable:
     def _version_path(self, version: str) -> str:
         return os.path.join(self.path, "v={}".format(version))
 
-    def latest_version(self) -> str | None:
-        """Newest committed version id, or None before the first commit."""
+    def _latest_commit(self):
         if not path_exists(self.spark, self.commits_path):
             return None
-        row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        return commits.orderBy(commits["version"].desc()).select("version", "folders").first()
+
+    def latest_version(self) -> str | None:
+        """Newest committed version id, or None before the first commit."""
+        row = self._latest_commit()
+        return row["version"] if row else None
+
+    def folders(self) -> list[str]:
+        """Data folders of the newest commit (a commit without a list holds its own folder only)."""
+        row = self._latest_commit()
+        if row is None:
+            return []
+        return list(row["folders"]) if row["folders"] is not None else [row["version"]]
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
-    def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> DataFrame:
-        """Write df as a new version, commit it, and return the stored table (a fresh scan, lineage cut)."""
+    def _commit(self, df: DataFrame, keep: list[str], partition_by: tuple[str, ...], note: str | None) -> DataFrame:
         version = new_version_id()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(version))
-        commit = self.spark.createDataFrame([(version, dt.datetime.now(), note)], COMMIT_SCHEMA)
+        folders = keep + [version]
+        commit = self.spark.createDataFrame([(version, dt.datetime.now(), note, folders)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return self.read()
+        # The commit names these folders; scan them directly rather than reading the commit back.
+        return self._scan(folders)
+
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> DataFrame:
+        """Replace the table by df in one commit and return the stored table (a fresh scan, lineage cut)."""
+        return self._commit(df, [], partition_by, note)
+
+    def append(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> DataFrame:
+        """Add df's rows to the table in one commit, writing only those rows, and return the stored table."""
+        return self._commit(df, self.folders(), partition_by, note)
 
     def read(self) -> DataFrame:
-        """The newest committed version."""
-        version = self.latest_version()
-        if version is None:
+        """The table as of the newest commit."""
+        folders = self.folders()
+        if not folders:
             raise FileNotFoundError("no committed version in {}".format(self.path))
-        return self.spark.read.parquet(self._version_path(version))
+        return self._scan(folders)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self._version_path(v) for v in folders])
 
 
 def store(spark: SparkSession, root: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -95,6 +126,24 @@ def store(spark: SparkSession, root: str, name: str, df: DataFrame, partition_by
     return StoredTable(spark, os.path.join(root, name)).write(df, partition_by)
 
 
+def save_stage(spark: SparkSession, df: DataFrame, path: str, mode: str = REPLACE) -> DataFrame:
+    """Store a stage as the table at path and return it as stored.
+
+    create: fail if the table already has a commit; replace: the table becomes df; append: df's rows are added.
+    Each is one commit, so readers see the table before or after, never in between.
+    """
+    table = StoredTable(spark, path)
+    if mode == CREATE:
+        if table.exists():
+            raise FileExistsError("stored table {} already exists".format(path))
+        return table.write(df)
+    if mode == REPLACE:
+        return table.write(df)
+    if mode == APPEND:
+        return table.append(df)
+    raise ValueError("mode must be create, replace or append, not {!r}".format(mode))
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return StoredTable(spark, os.path.join(root, name)).read()
 
