@@ -3,6 +3,8 @@
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql.functions import monotonically_increasing_id
+
 from cohortlens.config import RAW_COLUMNS
 from cohortlens.operators.cleaning import product_sales, valid_sales
 from cohortlens.operators.cohorts import cohort_cells
@@ -60,3 +62,20 @@ def test_incremental_cells_equal_a_full_recompute(spark, tmp_path):
     assert rows(incremental_cohort_refresh(spark, lines, feed, str(tmp_path / "inc"), files_per_batch=5)) == want
 
 
+
+
+def test_merge_matches_a_plain_count_on_the_odd_tables(spark, tmp_path):
+    path = data_dir("odd")
+    target = read_invoice_lines(spark, path)
+    # Source: the loaded feed plus every tenth target row sent twice, so present, new and repeated rows all occur.
+    resent = target.filter((monotonically_increasing_id() % 10) == 0)
+    source = load_invoice_csv(read_invoice_feed(spark, path)).select(*RAW_COLUMNS)
+    source = source.unionByName(resent).unionByName(resent)
+    source_rows = [tuple(r) for r in source.collect()]
+    target_rows = [tuple(r) for r in target.collect()]
+    have, want = Counter(target_rows), Counter(source_rows)
+    expected = Counter({k: max(have.get(k, 0), want.get(k, 0)) for k in set(have) | set(want)})
+    frozen = spark.createDataFrame(source_rows, INVOICE_LINES_SCHEMA)
+    table = str(tmp_path / "odd-lines")
+    assert Counter(tuple(r) for r in merge_feed_into_lines(spark, target, frozen, table).collect()) == expected
+    assert Counter(tuple(r) for r in merge_feed_into_lines(spark, target, frozen, table).collect()) == expected
