@@ -5,7 +5,8 @@ becomes visible only when a one-row commit record is appended to `_commits`. The
 make up the table from then on: only the new one after a replace, the previous ones plus the new one after an
 append, so an append writes only its own rows. Readers take the newest commit, so a job that stops halfway leaves
 the previous table in place, and a rerun simply commits a newer one. Nothing is ever overwritten or deleted, which
-also keeps the commit safe on object stores without atomic renames.
+also keeps the commit safe on object stores without atomic renames. A table has one writer at a time: two
+concurrent appends would each list the folders they saw, and the later commit would leave out the other's rows.
 
 Where stored outputs go is up to the caller; `checkpoint_root` finds the shared folder the cluster names in
 `spark.checkpoint.dir`.
