@@ -24,6 +24,7 @@ from cohortlens.config import (
     as_date,
 )
 from cohortlens.functions.dates import month_start, parse_invoice_ts
+from cohortlens.functions.once import evaluated_once
 from cohortlens.functions.text import byte_len, null_if_in
 
 SALE_KEY = ("invoice_no", "customer_id", "invoice_ts", "stock_code", "quantity", "unit_price")
@@ -47,16 +48,18 @@ def valid_sales(raw: DataFrame) -> DataFrame:
         & (F.col("quantity") > 0)
         & (F.col("unit_price") > 0)
     )
-    return kept.select(
+    # The parse is generated once per row; a cutoff filter downstream then reads it instead of parsing again.
+    typed = kept.select(
         "invoice_no",
         "stock_code",
         "description",
         F.col("quantity").cast("bigint").alias("quantity"),
-        parse_invoice_ts(F.col("invoice_date")).alias("invoice_ts"),
+        evaluated_once(invoice_ts=parse_invoice_ts(F.col("invoice_date"))),
         "unit_price",
         "customer_id",
         "country",
     )
+    return typed.select("invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country")
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
