@@ -110,6 +110,15 @@ def quality_measures(raw: DataFrame, valid: DataFrame, sales: DataFrame) -> Data
         F.count_if(F.col("customer_id").isNull() | (F.octet_length("customer_id") > 5)).alias("invalid_customers"),
         F.count("*").alias("raw_rows"),
     )
+    # Both product measures come from the distinct (code, description) pairs; deriving them from one DataFrame
+    # lets Spark shuffle the pairs once and reuse that exchange. The NULL checks are counts over the pairs, not a
+    # filter, so no predicate is pushed below the shared distinct to make the two plans differ.
+    pairs = raw.select("stock_code", "description").distinct()
+    conflicting = (
+        pairs.groupBy("stock_code")
+        .agg(F.count("description").alias("descriptions"), F.count("stock_code").alias("known"))
+        .filter((F.col("descriptions") > 1) & (F.col("known") > 0))
+    )
     names = [f.name for f in row_level.schema.fields]
     stacked = row_level.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("bigint").alias("value")) for n in names])).alias("m")
@@ -117,8 +126,8 @@ def quality_measures(raw: DataFrame, valid: DataFrame, sales: DataFrame) -> Data
     parts = [
         stacked,
         profiling.duplicate_group_count(raw).select(F.lit("duplicate_groups").alias("measure"), F.col("duplicate_groups").alias("value")),
-        profiling.distinct_product_count(raw).select(F.lit("products").alias("measure"), F.col("products").alias("value")),
-        _measure("conflicting_codes", profiling.conflicting_descriptions(raw)),
+        _measure("products", pairs),
+        _measure("conflicting_codes", conflicting),
         profiling.clean_record_count(raw).select(F.lit("clean_records").alias("measure"), F.col("total_rows").alias("value")),
         _measure("valid_rows", valid),
         _measure("sales_rows", sales),
