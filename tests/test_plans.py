@@ -40,3 +40,15 @@ def test_matrices_have_no_expand(spark, name):
 def test_filters_reach_the_parquet_scan(spark):
     text = plan_text(runs.valid_sales(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(unit_price), GreaterThan(quantity,0)" in text
+
+
+def test_invoice_time_is_parsed_once_per_row(spark):
+    text = plan_text(runs.product_sales(spark, data_dir("sf0.001")))
+    # The strict parse that yields the value appears once: the cutoff filter reads the generated column.
+    assert text.count("TimestampNTZType, try_to_timestamp") == 1, text
+    assert "PushedFilters: [IsNotNull(quantity), IsNotNull(unit_price), IsNotNull(stock_code)" in text
+
+
+def test_feed_lines_are_split_once_per_row(spark):
+    text = plan_text(runs.load_invoice_csv(spark, data_dir("sf0.001")))
+    assert text.count("regexp_extract_all") == 1, text
