@@ -111,22 +111,27 @@ def clean_by_length_rules(raw: DataFrame, keep_returns: bool = False) -> DataFra
     )
     if not keep_returns:
         cond = cond & (F.col("quantity") > 0)
-    ts = parse_invoice_ts(F.col("invoice_date"))
-    return (
-        cleaned.filter(cond)
-        .select(
-            "invoice_no",
-            "stock_code",
-            "description",
-            "quantity",
-            "unit_price",
-            "customer_id",
-            F.to_date(ts).alias("invoice_day"),
-            F.date_format(ts, "HH:mm:ss").alias("invoice_time"),
-            F.month(ts).alias("month_of_year"),
-        )
-        .distinct()
+    kept = cleaned.filter(cond).select(
+        "invoice_no",
+        "stock_code",
+        "description",
+        "quantity",
+        "unit_price",
+        "customer_id",
+        evaluated_once(__ts=parse_invoice_ts(F.col("invoice_date"))),
     )
+    ts = F.col("__ts")
+    return kept.select(
+        "invoice_no",
+        "stock_code",
+        "description",
+        "quantity",
+        "unit_price",
+        "customer_id",
+        F.to_date(ts).alias("invoice_day"),
+        F.date_format(ts, "HH:mm:ss").alias("invoice_time"),
+        F.month(ts).alias("month_of_year"),
+    ).distinct()
 
 
 def raw_columns(df: DataFrame) -> DataFrame:

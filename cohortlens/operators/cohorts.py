@@ -18,6 +18,7 @@ from cohortlens.config import CUSTOMER_ID_LENGTH, REGULAR_CODE_LENGTHS
 from cohortlens.functions.dates import months_apart, parse_invoice_ts
 from cohortlens.functions.exact import percent
 from cohortlens.functions.matrix import pivot_ages
+from cohortlens.functions.once import evaluated_once
 from cohortlens.functions.text import byte_len
 from cohortlens.operators.cleaning import SALE_KEY, clean_by_length_rules, enrich_lines, nullify_blank_customers
 
@@ -129,7 +130,7 @@ def customer_timeline(raw: DataFrame) -> DataFrame:
         & (F.col("unit_price") > 0)
         & byte_len("stock_code").isin(*REGULAR_CODE_LENGTHS)
     )
-    days = kept.select("invoice_no", "customer_id", F.to_date(parse_invoice_ts(F.col("invoice_date"))).alias("invoice_day")).distinct()
+    days = kept.select("invoice_no", "customer_id", evaluated_once(invoice_day=F.to_date(parse_invoice_ts(F.col("invoice_date"))))).distinct()
     firsts = days.groupBy("customer_id").agg(F.trunc(F.min("invoice_day"), "month").alias("cohort_month"))
     return (
         days.join(firsts, "customer_id")
