@@ -73,6 +73,6 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay after exact deduplication, with all their columns."""
-    kept = exact_groups(documents).filter("kept").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """The documents that stay after exact deduplication, with all their columns; rows without an id stay."""
+    dropped = exact_groups(documents).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")

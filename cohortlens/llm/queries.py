@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_pairs, exact_dedup, licence_scan, line_cleaning, line_templates, packing, token_files
-from cohortlens.llm.stages import new_stage_path, read_documents
+from cohortlens.llm import (
+    byte_pairs,
+    exact_dedup,
+    licence_scan,
+    line_cleaning,
+    line_templates,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    token_files,
+    toxicity,
+)
+from cohortlens.llm.stages import new_stage_path, read_documents, read_labels
 from cohortlens.llm.word_tokens import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -65,3 +76,27 @@ def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to templates shared by many documents, and a checksum of what stays."""
     cleaned = line_templates.drop_recurring_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that never saw the labels of the held-out fifth."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    model, thresholds = toxicity.fit_toxicity(documents, read_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(documents, model, thresholds)
+    return scored.select(
+        "doc_id",
+        toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 200 bytes that also occur elsewhere, and a checksum of what stays."""
+    removed = repeated_passages.remove_repeated_passages(read_documents(spark, data_dir))
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of similar texts and its number of similar documents."""
+    return near_duplicates.similarity_classes(read_documents(spark, data_dir))

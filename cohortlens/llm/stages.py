@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cohortlens.sources.store import checkpoint_root, new_version_id
 from cohortlens.sources.tables import table_path
@@ -15,6 +19,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of some documents: doc_id, quality, toxic."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def new_stage_path(spark: SparkSession, name: str) -> str:
     """A folder nobody has used yet, under the shared folder named by spark.checkpoint.dir."""
     return os.path.join(checkpoint_root(spark), "cohortlens", "llm", name, new_version_id())
@@ -29,3 +38,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_stage_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed_text(documents: DataFrame) -> DataFrame:
+    """Compress texts for joins that move them: the last column, `text` (UTF-8 bytes), becomes `packed`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = pa.array([compress(t) for t in batch.columns[-1].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*batch.schema.names[:-1], "packed"])
+
+    fields = documents.schema.fields
+    return documents.mapInArrow(pack, T.StructType([*fields[:-1], T.StructField("packed", T.BinaryType())]))
