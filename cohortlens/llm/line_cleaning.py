@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.once import evaluated_once
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+HAS_A_WORD = r"[^\x20\x09-\x0D]"
+SYMBOL = "[#*$%&|<>]"
 
 # Words per window in which repetition is measured.
 WINDOW = 5
@@ -20,8 +21,10 @@ WINDOW = 5
 ENDS_A_SENTENCE = r"""[.!?…:;。！？]['"”’»)\]]*\s*$"""
 # Ten or more words: running text, even if its last sentence is cut off.
 RUNNING_TEXT = r"(?:\S+\s+){9}\S"
+# Boilerplate stands in short lines; a longer one is prose that may well mention a privacy policy.
+LONGEST_BOILERPLATE = 200
 # Two or more menu separators.
-NAVIGATION = r"(?:[|›»•·→][^|›»•·→]*){2,}"
+NAVIGATION = r"[|›»•·→][^|›»•·→]*+[|›»•·→]"
 BOILERPLATE = (
     r"(?i)\b(?:cookie policy|privacy policy|terms of (?:use|service)|enable javascript|click here|read more|sign up"
     r"|log ?in|subscribe (?:now|to)|lorem ipsum|skip to content|share this)\b|[{}]"
@@ -32,26 +35,23 @@ MOST_SYMBOLS = 10
 MOST_LOST = 50
 
 
-def _n_symbols(text: Column) -> Column:
-    return F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))
-
-
 def line_passes(line: Column) -> Column:
     """True for a line to keep: it reads like a sentence and is neither a menu, boilerplate nor mostly symbols."""
+    is_boilerplate = (F.char_length(line) <= LONGEST_BOILERPLATE) & line.rlike(BOILERPLATE)
     return (
-        (line.rlike(ENDS_A_SENTENCE) | line.rlike(RUNNING_TEXT))
+        (line.rlike(RUNNING_TEXT) | line.rlike(ENDS_A_SENTENCE))
         & ~line.rlike(NAVIGATION)
-        & ~line.rlike(BOILERPLATE)
-        & (_n_symbols(line) * 100 <= F.char_length(line) * MOST_SYMBOLS)
+        & ~is_boilerplate
+        & (F.regexp_count(line, F.lit(SYMBOL)) * 100 <= F.char_length(line) * MOST_SYMBOLS)
     )
 
 
 def _repeated_words(windows: Column) -> Column:
     """Words covered by windows that occur twice or more; windows holds one hash per start position."""
-    numbered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    numbered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     sorted_once = F.transform(
         F.array(numbered),
-        lambda s: F.array_sort(
+        lambda s: F.sort_array(
             F.transform(
                 F.filter(
                     s,
@@ -85,9 +85,17 @@ def clean_lines(documents: DataFrame) -> DataFrame:
     split = documents.select(
         "doc_id",
         evaluated_once(
-            whole=text,
-            hashes=F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)),
-            lines=F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE_SPACE, "") != ""),
+            words=F.filter(F.split(text, WHITE_SPACE), lambda w: w != ""),
+            n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
+            lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(HAS_A_WORD)),
+        ),
+    ).select(
+        "doc_id",
+        "n_symbols",
+        "lines",
+        evaluated_once(
+            hashes=F.transform("words", lambda w: F.xxhash64(w)),
+            word_chars=F.char_length(F.array_join("words", "")).cast("long"),
         ),
     )
     n_words = F.size("hashes")
@@ -95,7 +103,8 @@ def clean_lines(documents: DataFrame) -> DataFrame:
     windows = F.transform(starts, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))
     measured = split.select(
         "doc_id",
-        "whole",
+        "n_symbols",
+        "word_chars",
         "lines",
         evaluated_once(n_words=n_words.cast("long"), windows=windows, passes=F.transform("lines", line_passes)),
     )
@@ -104,11 +113,11 @@ def clean_lines(documents: DataFrame) -> DataFrame:
     judged = measured.select(
         "doc_id",
         "n_words",
+        "n_symbols",
+        "word_chars",
         "lines",
         "passes",
         evaluated_once(
-            word_chars=F.char_length(F.translate("whole", WHITE_SPACE, "")).cast("long"),
-            n_symbols=_n_symbols(F.col("whole")).cast("long"),
             n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
             n_repeat_words=F.when(repeats, _repeated_words(F.col("windows"))).otherwise(0).cast("long"),
             all_chars=char_count("lines"),

@@ -24,12 +24,13 @@ ALIKE = 70
 MANY_DOCUMENTS = 20
 
 # Fields that are variable wherever they stand: words with a digit.
-_VARIABLE = r"\S*\d\S*"
-_WHITE_SPACE = r"[ \t\x0B\f\r]+"
+_VARIABLE = r"[^\s\d]*+\d\S*+"
+# White space other than single spaces.
+_UNEVEN_SPACE = r"[ \t\x0B\f\r]{2,}+|[\t\x0B\f\r]"
 
 
 def _general_form(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(line, _VARIABLE, "<*>"), _WHITE_SPACE, " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(line, _VARIABLE, "<*>"), _UNEVEN_SPACE, " "))
 
 
 def _document_lines(documents: DataFrame) -> DataFrame:

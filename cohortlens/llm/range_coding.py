@@ -18,7 +18,7 @@ _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
 _BITS = np.uint64(SCALE_BITS)
 
-MOST_STATES = 1024
+MOST_STATES = 4096
 
 
 class FrequencyTable:
