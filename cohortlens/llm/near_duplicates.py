@@ -175,7 +175,7 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     signed = stored(_signed_sets(keyed), "shingle_signatures")
     members = signed.filter("set_key is not null")
     sets = members.groupBy("set_key").agg(
-        F.count("*").alias("n_documents"), F.min(F.struct("doc_id", "row")).alias("smallest")
+        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"), F.min("row").alias("row")
     )
     shared = members.select("set_key", F.explode("prefixes").alias("prefix")).distinct()
     groups = shared.groupBy("prefix").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).filter("first < last")
@@ -185,11 +185,11 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     candidates = labels.unionByName(roots).withColumnRenamed("node", "set_key")
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     wanted = stored(
-        candidates.join(sizes, "component").join(sets, "set_key").select("smallest.row", "component", "set_key", "n_documents", "n_blocks"),
+        candidates.join(sizes, "component").join(sets, "set_key").select("row", "component", "set_key", "n_documents", "n_blocks"),
         "similar_candidates",
     )
     # Of repeated rows, which share a key, one text is enough.
-    texts = _shingle_sets(packed_text(keyed.select("row", "text")).join(wanted, "row")).dropDuplicates(["set_key"])
+    texts = _shingle_sets(packed_text(keyed.select("row", "text")).join(wanted.hint("merge"), "row")).dropDuplicates(["set_key"])
     block = F.pmod(F.hash("set_key"), F.col("n_blocks"))
     paired = texts.withColumn("block", block).withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     comparison = ["component", "low", "high"]
@@ -215,7 +215,7 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
         .select(
             "set_key",
             F.coalesce("component", "set_key").alias("component"),
-            F.col("smallest.doc_id").alias("first_id"),
+            "first_id",
             (F.coalesce("n_links", F.lit(0)) + F.col("n_documents") - 1).alias("n_links"),
         )
     )
