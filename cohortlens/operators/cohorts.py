@@ -19,6 +19,7 @@ from cohortlens.functions.dates import months_apart, parse_invoice_ts
 from cohortlens.functions.exact import percent
 from cohortlens.functions.matrix import pivot_ages
 from cohortlens.functions.once import evaluated_once
+from cohortlens.functions.spread import join_spread
 from cohortlens.functions.text import byte_len
 from cohortlens.operators.cleaning import SALE_KEY, clean_by_length_rules, enrich_lines, nullify_blank_customers
 
@@ -31,11 +32,11 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
 def cohort_lines(sales: DataFrame) -> DataFrame:
     """Every product sale tagged with its customer's cohort month and its age in calendar months.
 
-    Never deduplicated: equal rows are distinct sales. The cohort comes through an equi-join on customer_id;
-    with adaptive execution a customer with a very large share of the lines is split across tasks.
+    Never deduplicated: equal rows are distinct sales. The lines of a customer are dealt over several
+    tasks for the join, so one with a very large share of them is no bottleneck.
     """
     cohorts = customer_cohorts(sales)
-    return sales.join(cohorts, "customer_id").select(
+    return join_spread(sales, cohorts, "customer_id", ("invoice_no", "stock_code")).select(
         "customer_id",
         "cohort_month",
         "invoice_month",
@@ -114,7 +115,8 @@ def lines_since_cohort_start(raw: DataFrame) -> DataFrame:
     """Rows of the length-rule variant on or after their customer's cohort month start; one customer_id each."""
     rows = clean_by_length_rules(raw, keep_returns=True)
     firsts = first_purchases(raw).select("customer_id", "cohort_month")
-    return rows.join(firsts, "customer_id").filter(F.col("invoice_day") >= F.col("cohort_month")).select("customer_id")
+    dealt = join_spread(rows, firsts, "customer_id", ("invoice_no", "stock_code"))
+    return dealt.filter(F.col("invoice_day") >= F.col("cohort_month")).select("customer_id")
 
 
 def customer_timeline(raw: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def customer_timeline(raw: DataFrame) -> DataFrame:
     days = kept.select("invoice_no", "customer_id", evaluated_once(invoice_day=F.to_date(parse_invoice_ts(F.col("invoice_date"))))).distinct()
     firsts = days.groupBy("customer_id").agg(F.trunc(F.min("invoice_day"), "month").alias("cohort_month"))
     return (
-        days.join(firsts, "customer_id")
+        join_spread(days, firsts, "customer_id", ("invoice_no",))
         .select(
             "customer_id",
             "invoice_day",
@@ -152,7 +154,7 @@ def calendar_month_offset(sales: DataFrame) -> DataFrame:
     """
     lines = enrich_lines(sales)
     births = lines.groupBy("customer_id").agg(F.min("month_of_year").alias("birth_month"))
-    return lines.join(births, "customer_id").select(
+    return join_spread(lines, births, "customer_id", ("invoice_no", "stock_code")).select(
         *SALE_KEY,
         "invoice_day",
         "month_of_year",

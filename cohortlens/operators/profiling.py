@@ -54,11 +54,11 @@ def non_numeric_invoices(raw: DataFrame) -> DataFrame:
 
 
 def overlong_invoices(raw: DataFrame, max_len: int = INVOICE_NO_LENGTH) -> DataFrame:
-    """Lines whose invoice number is longer than max_len bytes, longest first."""
+    """Lines whose invoice number is longer than max_len bytes, longest first, then by number."""
     return (
         raw.select("invoice_no", byte_len("invoice_no").alias("len"))
         .filter(F.col("len") > max_len)
-        .orderBy(F.col("len").desc())
+        .orderBy(F.col("len").desc(), "invoice_no")
     )
 
 
@@ -242,10 +242,12 @@ class CleaningCheckFailed(RuntimeError):
     """Raised when the valid lines still hold blank customers or non-positive quantities."""
 
 
-def assert_clean(valid: DataFrame) -> None:
-    """Run cleaning_checks and raise CleaningCheckFailed unless both counts are zero."""
-    row = cleaning_checks(valid).first()
+def assert_clean(valid: DataFrame) -> DataFrame:
+    """Run cleaning_checks, raise CleaningCheckFailed unless both counts are zero, and return the counts."""
+    checks = cleaning_checks(valid)
+    row = checks.first()
     if row["blank_customers"] or row["non_positive_quantities"]:
         raise CleaningCheckFailed(
             "valid lines hold {} blank customers and {} non-positive quantities".format(row["blank_customers"], row["non_positive_quantities"])
         )
+    return valid.sparkSession.createDataFrame([row], checks.schema)

@@ -156,13 +156,16 @@ def incremental_cohort_refresh(
 ) -> DataFrame:
     """Stored cohort cells over the stored invoice lines plus every feed file loaded so far.
 
-    The stored lines are applied once; feed files are loaded through `FeedIngest` (copies skipped, each file once)
+    The state belongs to one cutoff and one content of the stored lines: when either changes, cells are built anew
+    beside the old ones. Within a state the stored lines are applied once; feed files are loaded through `FeedIngest` (copies skipped, each file once)
     and every committed feed batch not yet applied to the cells is applied in order. Stopping anywhere and running
     again finishes the work without applying anything twice.
     """
     from cohortlens.plans.ingest import RAW_FEED_SCHEMA, FeedIngest
 
-    cells = IncrementalCohortCells(spark, os.path.join(root, "cells"), cutoff)
+    content = lines.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).alias("h")).first()
+    state = "cutoff={}-lines={}-{}".format(as_date(cutoff), content["n"], content["h"])
+    cells = IncrementalCohortCells(spark, os.path.join(root, "cells", state), cutoff)
     cells.apply(lines, source="stored-lines")
     ingest = FeedIngest(spark, os.path.join(root, "feed"))
     ingest.run(feed, files_per_batch)

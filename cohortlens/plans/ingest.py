@@ -156,42 +156,24 @@ def append_feed_files(spark: SparkSession, feed: DataFrame, root: str, files_per
 # Merging into the line table ------------------------------------------------------------------------------------
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame, columns) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in columns]
-
-
 def merge_surplus(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Source rows beyond what the target already holds: per distinct row, max(0, source count − target count).
+    """Source rows beyond what the target already holds: per distinct row, max(0, source count - target count).
 
-    Both sides are counted per distinct row, which partial aggregation does before any shuffle, so a row repeated a
-    third of all times travels as one count, never as a third of the data in one task. Only target rows equal to
-    some source row are counted: the target meets the distinct source rows in a semi-join, which adaptive
-    execution turns into a broadcast when the source rows turn out small. The surplus copies are then generated
-    from the counts.
+    Both sides are counted together in one grouping. Partial aggregation counts equal rows before the shuffle, so a
+    row repeated a third of all times travels as one count per task. The surplus copies are generated from the counts.
     """
     cols = list(RAW_COLUMNS)
-    src = source.groupBy(*cols).agg(F.count("*").alias("__want"))
-    keys = src.select(*cols)
-    touched = target.select(*cols).join(keys, _null_safe_key(target, keys, cols), "left_semi")
-    have = touched.groupBy(*cols).agg(F.count("*").alias("__have"))
-    joined = src.join(have, _null_safe_key(src, have, cols), "left").select(
-        *[src[c] for c in cols], (src["__want"] - F.coalesce(have["__have"], F.lit(0))).alias("__extra")
-    )
-    surplus = joined.filter(F.col("__extra") > 0)
+    marked = source.select(*cols, F.lit(1).alias("__extra")).unionByName(target.select(*cols, F.lit(-1).alias("__extra")))
+    surplus = marked.groupBy(*cols).agg(F.sum("__extra").alias("__extra")).filter(F.col("__extra") > 0)
     return surplus.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__extra").cast("int"))).alias("__copy")).select(*cols)
 
 
 def merge_feed_into_lines(spark: SparkSession, target: DataFrame, source: DataFrame, table_dir: str) -> DataFrame:
-    """Merge source rows into the stored line table at table_dir (seeded from target), in one commit.
+    """Merge source rows into the line table: target plus the surplus rows, which are stored at table_dir.
 
-    Each distinct row ends up max(target count, source count) times: lines already present are not added again,
-    new lines are, and the target's own repeated rows stay. The merge commits the stored table's current rows plus
-    the surplus rows as its new content; only the surplus is written, so the cost grows with the source, not with
-    the table. A second merge with the same source finds no surplus and commits the same rows. On the first run
-    the table is seeded with a copy of target.
+    Each distinct row ends up max(target count, source count) times: lines already present are not added again, new
+    lines are, and the target's own repeated rows stay. The target is read as it is now on every run and is never
+    copied, so later changes to it show, and a second merge of the same source stores the same surplus.
     """
-    table = StoredTable(spark, table_dir)
-    if not table.exists():
-        table.write(target.select(*RAW_COLUMNS), note="seed")
-    current = table.read().select(*RAW_COLUMNS)
-    return table.append(merge_surplus(current, source), note="merge").select(*RAW_COLUMNS)
+    surplus = StoredTable(spark, table_dir).write(merge_surplus(target, source), note="merge")
+    return target.select(*RAW_COLUMNS).unionByName(surplus)

@@ -8,7 +8,6 @@ recomputes from the last stored stage, not from the raw scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +18,6 @@ from cohortlens.functions.exact import percent
 from cohortlens.operators import churn, cleaning, cohorts, profiling, revenue
 from cohortlens.sources.store import store
 
-# A settings table larger than this is processed in chunks of this many rows, each broadcast on its own.
-SETTINGS_BROADCAST_ROWS = 1000
-
-
 # Monthly cohort report ------------------------------------------------------------------------------------------
 
 
@@ -177,22 +172,6 @@ def publish_views(spark: SparkSession, raw: DataFrame, settings: ReportSettings
 # Series over stored settings ------------------------------------------------------------------------------------
 
 
-def _settings_chunks(settings: DataFrame) -> list[DataFrame]:
-    """The settings table in slices small enough to broadcast; one slice for any realistic table."""
-    n = settings.count()
-    if n <= SETTINGS_BROADCAST_ROWS:
-        return [settings]
-    numbered = settings.withColumn("__chunk", ((F.row_number().over(Window.orderBy("run_name")) - 1) / SETTINGS_BROADCAST_ROWS).cast("int"))
-    return [numbered.filter(F.col("__chunk") == i).drop("__chunk") for i in range((n + SETTINGS_BROADCAST_ROWS - 1) // SETTINGS_BROADCAST_ROWS)]
-
-
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def report_series(valid: DataFrame, settings: DataFrame) -> DataFrame:
     """Cohort cells for every stored setting, each with its own cutoff and number of ages.
 
@@ -203,8 +182,8 @@ def report_series(valid: DataFrame, settings: DataFrame) -> DataFrame:
     - spend: revenue per (cohort first day, purchase day).
 
     Under a cutoff a customer exists when their first day is before it, is active in a month when their first
-    purchase of that month is before it, and contributes the spend of the days before it. Each setting is applied
-    to the two small tables through a range join against the (size-checked, broadcast) settings table.
+    purchase of that month is before it, and contributes the spend of the days before it. Each distinct
+    cutoff is applied to the two small tables, and the settings then take the cells of their cutoff.
     """
     far = "9999-12-31"
     daily = (
@@ -223,28 +202,21 @@ def report_series(valid: DataFrame, settings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("customers"))
     )
     spend = daily.groupBy("first_day", "invoice_month", "invoice_day").agg(F.sum("spend").alias("spend"))
-    out = []
-    for chunk in _settings_chunks(settings.select("run_name", "cutoff_date", "periods")):
-        chunk = F.broadcast(chunk)
-        age = months_apart(F.col("invoice_month"), F.trunc("first_day", "month"))
-        act = (
-            activity.join(chunk, (F.col("first_day") < F.col("cutoff_date")) & (F.col("month_first_day") < F.col("cutoff_date")))
-            .withColumn("month_index", age)
-            .filter(F.col("month_index") < F.col("periods"))
-            .groupBy("run_name", F.trunc("first_day", "month").alias("cohort_month"), "month_index")
-            .agg(F.sum("customers").alias("active_customers"))
-        )
-        rev = (
-            spend.join(chunk, (F.col("first_day") < F.col("cutoff_date")) & (F.col("invoice_day") < F.col("cutoff_date")))
-            .withColumn("month_index", age)
-            .filter(F.col("month_index") < F.col("periods"))
-            .groupBy("run_name", F.trunc("first_day", "month").alias("cohort_month"), "month_index")
-            .agg(F.sum("spend").cast("decimal(18,2)").alias("revenue"))
-        )
-        out.append(act.join(rev, ["run_name", "cohort_month", "month_index"]).select(
-            "run_name", "cohort_month", "month_index", F.col("active_customers").cast("bigint").alias("active_customers"), "revenue"
-        ))
-    return _union_all(out).orderBy("run_name", "cohort_month", "month_index")
+    # Many settings may share a cutoff; distinct cutoff days are bounded by the calendar, however many settings exist.
+    cutoffs = F.broadcast(settings.select("cutoff_date").distinct())
+    cell = ["cutoff_date", F.trunc("first_day", "month").alias("cohort_month"), months_apart(F.col("invoice_month"), F.trunc("first_day", "month")).alias("month_index")]
+    before = F.col("first_day") < F.col("cutoff_date")
+    active = activity.join(cutoffs, before & (F.col("month_first_day") < F.col("cutoff_date"))).groupBy(*cell)
+    revenue_of = spend.join(cutoffs, before & (F.col("invoice_day") < F.col("cutoff_date"))).groupBy(*cell)
+    cells = active.agg(F.sum("customers").cast("bigint").alias("active_customers")).join(
+        revenue_of.agg(F.sum("spend").cast("decimal(18,2)").alias("revenue")), ["cutoff_date", "cohort_month", "month_index"]
+    )
+    return (
+        cells.join(settings.select("run_name", "cutoff_date", "periods"), "cutoff_date")
+        .filter(F.col("month_index") < F.col("periods"))
+        .select("run_name", "cohort_month", "month_index", "active_customers", "revenue")
+        .orderBy("run_name", "cohort_month", "month_index")
+    )
 
 
 def churn_series(valid: DataFrame, settings: DataFrame) -> DataFrame:
@@ -286,7 +258,3 @@ def churn_series(valid: DataFrame, settings: DataFrame) -> DataFrame:
         .select("run_name", "customer_status", "customer_count", percent(F.col("customer_count"), F.col("total")).alias("percentage"))
         .orderBy("run_name", "customer_status")
     )
-
-
-def series_output_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -16,7 +16,7 @@ from cohortlens.config import DEFAULT_SETTINGS as D
 from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, profiling, revenue
 from cohortlens.plans import incremental, ingest, reports
 from cohortlens.sources import feed
-from cohortlens.sources.store import checkpoint_root
+from cohortlens.sources.store import checkpoint_root, save_stage
 from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines, read_report_dates
 
 
@@ -38,7 +38,8 @@ def _cells(spark: SparkSession, data_dir: str, cutoff=D.cutoff) -> DataFrame:
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Where a job stores its outputs: under spark.checkpoint.dir, one folder per job and input folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "cohortlens", job, key)
 
 
@@ -54,11 +55,13 @@ def nullify_blank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir)
+    """Store the valid stage and return it as stored."""
+    return save_stage(spark, _valid(spark, data_dir), job_dir(spark, data_dir, "valid_sales"))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sales(spark, data_dir)
+    """Store the product sales and return them as stored."""
+    return save_stage(spark, _sales(spark, data_dir), job_dir(spark, data_dir, "product_sales"))
 
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,14 +302,18 @@ def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.cleaning_checks(_valid(spark, data_dir))
+    """The two violation counts; fails when one is not zero."""
+    return profiling.assert_clean(_valid(spark, data_dir))
 
 
 # Feed -----------------------------------------------------------------------------------------------------------
 
 
 def load_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.load_invoice_csv(read_invoice_feed(spark, data_dir))
+    """The loadable lines; the others are stored in the quarantine by the same run."""
+    lines = read_invoice_feed(spark, data_dir)
+    save_stage(spark, feed.quarantine_feed_lines(lines), job_dir(spark, data_dir, "feed_quarantine"))
+    return feed.load_invoice_csv(lines)
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ class StoredTable:
         commit = self.spark.createDataFrame([(version, dt.datetime.now(), note, folders)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         # The commit names these folders; scan them directly rather than reading the commit back.
-        return self._scan(folders)
+        return self._scan(folders, df.schema)
 
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> DataFrame:
         """Replace the table by df in one commit and return the stored table (a fresh scan, lineage cut)."""
@@ -118,8 +118,10 @@ class StoredTable:
             raise FileNotFoundError("no committed version in {}".format(self.path))
         return self._scan(folders)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[self._version_path(v) for v in folders])
+    def _scan(self, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+        # An empty partitioned table has no file to take a schema from, so a fresh write is read with its own.
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*[self._version_path(v) for v in folders])
 
 
 def store(spark: SparkSession, root: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -145,10 +147,6 @@ def save_stage(spark: SparkSession, df: DataFrame, path: str, mode: str = REPLAC
     raise ValueError("mode must be create, replace or append, not {!r}".format(mode))
 
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return StoredTable(spark, os.path.join(root, name)).read()
-
-
 class PartTable:
     """A Parquet table grown by immutable parts, each under `part=<id>`; readers pick which parts count.
 

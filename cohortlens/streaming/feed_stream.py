@@ -4,10 +4,11 @@ Export files land as Parquet files of feed rows in a folder; `feed_stream` reads
 order the files arrived. Late files (old invoice dates) are never dropped: there is no watermark, because a late
 file must still change old cells.
 
-- Valid lines and cohort cells are kept by `foreachBatch` sinks that drive the batch machinery: `FeedIngest`
-  (exactly-once file loading with copy detection and quarantine) and `IncrementalCohortCells` (rewrites only the
-  cohorts a batch changes). Both commit through ledgers keyed by the files and batches they applied, so when the
-  stream replays a micro-batch after a restart nothing is applied twice.
+- Valid lines and cohort cells are kept by `foreachBatch` sinks that commit through ledgers keyed by the
+  micro-batch, so when the stream replays one after a restart nothing is applied twice. Progress is kept by line, not
+  by export file: a file may arrive in pieces over several micro-batches, and every piece counts.
+- A file sent again under another name is only known as a copy once it is complete, so copies are left out when the
+  valid lines are read. Cohort cells need no such check: they rest on distinct sales, which a copy cannot add to.
 - Last purchases are a stateful streaming aggregation (max per customer) whose state lives in the checkpoint;
   each micro-batch's updated rows are appended as a part, and the current value is the max over all parts, which a
   replayed micro-batch cannot change.
@@ -24,12 +25,15 @@ from pyspark.sql import types as T
 
 from cohortlens.config import ACTIVE, BLANK_CUSTOMER_IDS, CHURNED, as_date
 from cohortlens.functions.dates import parse_invoice_ts
+from cohortlens.operators.feed_audit import duplicate_feed_files
 from cohortlens.plans.incremental import IncrementalCohortCells
-from cohortlens.plans.ingest import RAW_FEED_SCHEMA, FeedIngest
-from cohortlens.sources.feed import parsed_lines
+from cohortlens.plans.ingest import QUARANTINE_SCHEMA, RAW_FEED_SCHEMA
+from cohortlens.sources.feed import load_invoice_csv, parsed_lines
 from cohortlens.sources.store import PartTable, new_version_id
 from cohortlens.sources.tables import INVOICE_FEED_SCHEMA
 
+STREAM_LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+
 LAST_PURCHASE_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.StringType()), T.StructField("last_visit_date", T.TimestampNTZType())]
 )
@@ -56,12 +60,29 @@ def _run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _ingest_micro_batch(ingest: FeedIngest, batch: DataFrame, history: DataFrame) -> str | None:
-    """Load the micro-batch's files that the ledger does not hold yet, in arrival order."""
-    names = ingest.next_batch(batch, files_per_batch=1 << 30)
-    if not names:
-        return None
-    return ingest.load_batch(batch, names, history)
+class StreamedLines:
+    """Parsed feed lines stored per micro-batch under root: loadable lines and the quarantine."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.raw = PartTable(spark, os.path.join(root, "raw"))
+        self.quarantine = PartTable(spark, os.path.join(root, "quarantine"))
+        self.ledger = PartTable(spark, os.path.join(root, "ledger"))
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's lines, unless the ledger shows that an earlier attempt already did."""
+        taken = self.ledger.read_all(STREAM_LEDGER_SCHEMA)
+        if taken.filter(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        part = new_version_id()
+        parsed = parsed_lines(batch)
+        self.raw.write_part(parsed.filter(F.col("reason").isNull()).select(*RAW_FEED_SCHEMA.fieldNames()), part)
+        rejected = parsed.filter(F.col("reason").isNotNull()).withColumnRenamed("text", "line")
+        self.quarantine.write_part(rejected.select(*QUARANTINE_SCHEMA.fieldNames()), part)
+        self.ledger.write_part(batch.sparkSession.createDataFrame([(batch_id,)], STREAM_LEDGER_SCHEMA).coalesce(1), part)
+
+    def rows(self) -> DataFrame:
+        """Loadable lines of all committed micro-batches."""
+        return self.raw.read_parts(self.ledger.read_all(STREAM_LEDGER_SCHEMA).select("part"), RAW_FEED_SCHEMA)
 
 
 def valid_with_lineage(stored: DataFrame) -> DataFrame:
@@ -90,40 +111,20 @@ def streaming_feed_to_valid(spark: SparkSession, stream: DataFrame, landing_dir:
     Copies of earlier files contribute nothing; rejected lines go to the quarantine; a restart resumes from the
     checkpoint and the ledger.
     """
-    ingest = FeedIngest(spark, os.path.join(root, "ingest"))
-    history = landed_feed(spark, landing_dir)
+    lines = StreamedLines(spark, os.path.join(root, "lines"))
+    _run_to_end(stream, lines.take, os.path.join(root, "checkpoint"))
+    copies = duplicate_feed_files(landed_feed(spark, landing_dir)).select("file_name")
+    return valid_with_lineage(lines.rows().join(copies, "file_name", "left_anti"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _ingest_micro_batch(ingest, batch, history)
 
-    _run_to_end(stream, sink, os.path.join(root, "checkpoint"))
-    return valid_with_lineage(ingest.stored_rows())
-
-
-def streaming_cohort_cells(
-    spark: SparkSession, stream: DataFrame, landing_dir: str, root: str, cutoff: dt.date | str = dt.date(2011, 12, 1)
-) -> DataFrame:
+def streaming_cohort_cells(spark: SparkSession, stream: DataFrame, root: str, cutoff: dt.date | str = dt.date(2011, 12, 1)) -> DataFrame:
     """Stream the feed and keep cohort cells current; late files rewrite the cohorts they change."""
-    ingest = FeedIngest(spark, os.path.join(root, "ingest"))
     cells = IncrementalCohortCells(spark, os.path.join(root, "cells"), cutoff)
-    history = landed_feed(spark, landing_dir)
-
-    def apply_pending() -> None:
-        pending = ingest.committed_batches().join(
-            cells.applied_sources().select(F.regexp_replace("source", "^feed:", "").alias("part")), "part", "left_anti"
-        )
-        # Batch ids are metadata: one per micro-batch that loaded files.
-        for row in pending.orderBy("part").collect():
-            one = spark.createDataFrame([(row["part"],)], "part string")
-            rows = ingest.raw.read_parts(one, RAW_FEED_SCHEMA).drop("file_name", "line_no")
-            cells.apply(rows, source="feed:" + row["part"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _ingest_micro_batch(ingest, batch, history)
-        apply_pending()
+        cells.apply(load_invoice_csv(batch).drop("file_name", "line_no"), source="micro-batch:{}".format(batch_id))
 
     _run_to_end(stream, sink, os.path.join(root, "checkpoint"))
-    apply_pending()
     return cells.current_cells().orderBy("cohort_month", "month_index")
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from cohortlens import runs
+from cohortlens.operators.cleaning import product_sales, valid_sales
+from cohortlens.sources.tables import read_invoice_lines
 from tests.conftest import data_dir
 
 LAZY = [
@@ -20,8 +22,6 @@ def plan_text(df) -> str:
 def test_plan_has_no_python_and_no_cartesian(spark, name):
     if name == "data_quality_report":
         from cohortlens.plans.reports import quality_measures
-        from cohortlens.operators.cleaning import product_sales, valid_sales
-        from cohortlens.sources.tables import read_invoice_lines
 
         raw = read_invoice_lines(spark, data_dir("sf0.001"))
         df = quality_measures(raw, valid_sales(raw), product_sales(valid_sales(raw)))
@@ -38,12 +38,12 @@ def test_matrices_have_no_expand(spark, name):
 
 
 def test_filters_reach_the_parquet_scan(spark):
-    text = plan_text(runs.valid_sales(spark, data_dir("sf0.001")))
+    text = plan_text(valid_sales(read_invoice_lines(spark, data_dir("sf0.001"))))
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(unit_price), GreaterThan(quantity,0)" in text
 
 
 def test_invoice_time_is_parsed_once_per_row(spark):
-    text = plan_text(runs.product_sales(spark, data_dir("sf0.001")))
+    text = plan_text(product_sales(valid_sales(read_invoice_lines(spark, data_dir("sf0.001"))), "2011-12-01"))
     # The strict parse that yields the value appears once: the cutoff filter reads the generated column.
     assert text.count("TimestampNTZType, try_to_timestamp") == 1, text
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(unit_price), IsNotNull(stock_code)" in text
