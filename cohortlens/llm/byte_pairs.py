@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,27 +50,30 @@ class BytePairCodec:
         self.bytes_of: dict[int, bytes] = {i: b for b, i in self.ids.items()}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         self.longest = max(map(len, self.ids))
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}  # rank and merged token in one number
         for rank, merge in enumerate(settings["model"]["merges"]):
             left, right = map(to_bytes, merge.split(" ") if isinstance(merge, str) else merge)
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
+            self.merges[self.ids[left], self.ids[right]] = rank << _PAIR_BITS | self.ids[left + right]
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda t: [t]
         self.known_pairs = np.empty(0, np.int64)
         self.compatible = np.empty(0, bool)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.words: dict[str, list[int]] = {}
         self.max_pieces = max_pieces
 
     def merged(self, word: bytes) -> list[int]:
         """Exact encoding: join the adjacent pair of lowest rank, leftmost first, until no pair can be joined."""
         ids = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        none = (len(self.merges), -1)
-        while len(ids) > 1:
-            found = [self.merges.get(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(found)
-            if best is none:
-                break
-            at = found.index(best)
-            ids[at : at + 2] = [best[1]]
+        get, never = self.merges.get, 1 << 62
+        merges = list(map(get, zip(ids, ids[1:]), repeat(never)))
+        while merges and (best := min(merges)) != never:
+            at = merges.index(best)
+            ids[at : at + 2] = [best & _ALONE]
+            del merges[at]
+            if at:
+                merges[at - 1] = get((ids[at - 1], ids[at]), never)
+            if at < len(merges):
+                merges[at] = get((ids[at], ids[at + 1]), never)
         return ids
 
     def proposed(self, word: bytes) -> list[int]:
@@ -110,24 +115,33 @@ class BytePairCodec:
 
     def _learn(self, pieces: list[str]) -> None:
         split = [_find_words(piece) for piece in pieces]
-        words = list({word for own in split for word in own})
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
+        words = [word for word in {word for own in split for word in own} if word not in self.words]
+        self.words.update(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
+        ids = self.words
         for piece, own in zip(pieces, split, strict=True):
-            self.pieces[piece] = tuple(ids[own[0]]) if len(own) == 1 else tuple(t for word in own for t in ids[word])
+            tokens = ids[own[0]] if len(own) == 1 else [t for word in own for t in ids[word]]
+            self.pieces[piece] = array("i", tokens).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Ids of each text; none for an empty or missing one. Special tokens written in a text get their own id."""
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text as 32-bit integers; none for an empty or missing one. Special tokens written in a text get their own id."""
         parts = [self.split_special(text) if text and any(s in text for s in self.special) else [text or ""] for text in texts]
-        cut = [[(self.special[p],) if p in self.special else _pieces(p) for p in own if p] for own in parts]
-        seen = {piece for own in cut for pieces in own if isinstance(pieces, list) for piece in pieces}
+        cut = [[p if p in self.special else _pieces(p) for p in own if p] for own in parts]
+        seen: set[str] = set()
+        for own in cut:
+            for pieces in own:
+                if isinstance(pieces, list):
+                    seen.update(pieces)
         if len(self.pieces) + len(seen) > self.max_pieces:
             self.pieces.clear()
+            self.words.clear()
         self._learn([piece for piece in seen if piece not in self.pieces])
         get = self.pieces.__getitem__
-        return [[t for pieces in own for ids in (map(get, pieces) if isinstance(pieces, list) else [pieces]) for t in ids] for own in cut]
+        special = {content: array("i", [i]).tobytes() for content, i in self.special.items()}
+        joined = [b"".join([b"".join(map(get, x)) if isinstance(x, list) else special[x] for x in own]) for own in cut]
+        return [np.frombuffer(ids, np.int32) for ids in joined]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 # The worker's codecs by file content, kept with what they have learned across tasks.
@@ -150,7 +164,9 @@ def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
                 part = batch.slice(at, 500)
                 ids = codec.encode(part.column(1).to_pylist())
                 decoded = [codec.decode(own) for own in ids]
-                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                offsets = np.concatenate([[0], np.cumsum([len(own) for own in ids])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids)) if ids else pa.array([], pa.list_(pa.int32()))
+                columns = [part.column(0), lists, pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

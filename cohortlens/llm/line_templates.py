@@ -27,19 +27,22 @@ MANY_DOCUMENTS = 20
 _VARIABLE = r"[^\s\d]*+\d\S*+"
 # White space other than single spaces.
 _UNEVEN_SPACE = r"[ \t\x0B\f\r]{2,}+|[\t\x0B\f\r]"
+# Most lines have neither, and are their own general form.
+_NEEDS_WORK = r"[\d\t\x0B\f\r]|  "
 
 
 def _general_form(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(line, _VARIABLE, "<*>"), _UNEVEN_SPACE, " "))
+    form = F.regexp_replace(F.regexp_replace(line, _VARIABLE, "<*>"), _UNEVEN_SPACE, " ")
+    return F.trim(F.when(line.rlike(_NEEDS_WORK), form).otherwise(line))
 
 
 def _document_lines(documents: DataFrame) -> DataFrame:
     """One row per document and distinct general form of its lines, with the leaf it leads to."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     forms = documents.select("row", F.explode(F.array_distinct(F.transform(lines, _general_form))).alias("form"))
-    words = forms.select("row", "form", evaluated_once(words=F.split("form", " ")))
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
-    return words.select("row", leaf.alias("leaf"), "form")
+    n_spaces = F.octet_length("form") - F.octet_length(F.replace("form", F.lit(" "), F.lit("")))
+    leaf = F.xxhash64(n_spaces, F.substring_index("form", " ", DEPTH))
+    return forms.select("row", leaf.alias("leaf"), "form")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def test_word_tokenizer_equals_the_library(path, corpus_rows):
 
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, corpus, corpus_rows, no_documents):
     codec = byte_pairs.BytePairCodec(read_tokenizer(BYTE))
-    assert codec.encode(ODD_TEXTS) == [library_ids(BYTE, t) for t in ODD_TEXTS]
+    assert [ids.tolist() for ids in codec.encode(ODD_TEXTS)] == [library_ids(BYTE, t) for t in ODD_TEXTS]
     found = byte_pairs.encode_and_decode(corpus, read_tokenizer(BYTE)).collect()
     want = [(r[0], library_ids(BYTE, r[1]), r[1] or "") for r in corpus_rows]
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
