@@ -3,7 +3,8 @@
 A word is first cut into the longest tokens that match from its start. A sequence of tokens is the exact encoding of
 its bytes if and only if each token encodes to itself and each adjacent pair encodes to itself. So all adjacent
 pairs of a batch of words are checked at once against a table of known pairs; the few pairs not seen before are
-merged exactly to learn their verdict. Words with an incompatible pair are merged exactly themselves.
+merged exactly to learn their verdict. Words with an incompatible pair are merged exactly themselves. Exact merging is
+that of the `tokenizers` model.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import repeat
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm.word_tokens import BYTE_CHARACTERS, BYTE_LEVEL_WORDS
 
@@ -30,6 +32,9 @@ _find_words = regex.compile(BYTE_LEVEL_WORDS).findall
 _PAIR_BITS = 31
 _ALONE = (1 << _PAIR_BITS) - 1
 
+# A byte that UTF-8 never uses; it ends each word of a batch, and is a token by itself.
+_END = b"\xff"
+
 
 def _pieces(text: str) -> list[str]:
     """The text cut at single spaces between other characters, which no word crosses; later pieces keep the space."""
@@ -38,53 +43,59 @@ def _pieces(text: str) -> list[str]:
     return [first, *map(" ".__add__, rest)]
 
 
+def _words_of(piece: str) -> list[str]:
+    return [piece] if piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece.isalpha()) else _find_words(piece)
+
+
+class RecentValues(dict[str, bytes]):
+    """Values of recently used keys. When it is full, unused keys go; those in use come back from the generation before."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.older: dict[str, bytes] = {}
+
+    def unknown(self, keys: set[str]) -> list[str]:
+        """The keys whose values must be worked out; all others are held until the next call."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        absent = [key for key in keys if key not in self]
+        older = self.older
+        self.update({key: older[key] for key in absent if key in older})
+        return [key for key in absent if key not in older]
+
+
 class BytePairCodec:
-    """Encodes and decodes whole texts as a byte-level `tokenizers` file states; keeps the pieces seen so far."""
+    """Encodes and decodes whole texts as a byte-level `tokenizers` file states; keeps the ids of recent words."""
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 300_000):
         settings = json.loads(tokenizer_json)
-        byte_of = {c: b for b, c in BYTE_CHARACTERS.items()}
-        to_bytes = lambda token: bytes(byte_of[c] for c in token)
+        byte_of = {ord(c): b for b, c in BYTE_CHARACTERS.items()}
         self.special = {x["content"]: x["id"] for x in settings["added_tokens"]}
-        self.ids = {to_bytes(t): i for t, i in settings["model"]["vocab"].items() if t not in self.special}
-        self.bytes_of: dict[int, bytes] = {i: b for b, i in self.ids.items()}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
-        self.merges: dict[tuple[int, int], int] = {}  # rank and merged token in one number
-        for rank, merge in enumerate(settings["model"]["merges"]):
-            left, right = map(to_bytes, merge.split(" ") if isinstance(merge, str) else merge)
-            self.merges[self.ids[left], self.ids[right]] = rank << _PAIR_BITS | self.ids[left + right]
+        self.merge = Tokenizer.from_str(tokenizer_json).model.tokenize
+        self.characters_of = {i: t for t, i in settings["model"]["vocab"].items() if t not in self.special}
+        self.bytes_of: dict[int, bytes] = {i: content.encode() for content, i in self.special.items()}
+        self.longest_tokens = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, characters in self.characters_of.items():
+            as_latin = characters.translate(byte_of)
+            self.bytes_of[token] = as_latin.encode("latin-1")
+            self.longest_tokens.add_word(as_latin, token)
+        self.longest_tokens.make_automaton()
+        self.end = self.longest_tokens.get(_END.decode("latin-1"))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda t: [t]
         self.known_pairs = np.empty(0, np.int64)
         self.compatible = np.empty(0, bool)
-        self.pieces: dict[str, bytes] = {}  # ids as 32-bit integers
-        self.words: dict[str, list[int]] = {}
-        self.max_pieces = max_pieces
-
-    def merged(self, word: bytes) -> list[int]:
-        """Exact encoding: join the adjacent pair of lowest rank, leftmost first, until no pair can be joined."""
-        ids = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        get, never = self.merges.get, 1 << 62
-        merges = list(map(get, zip(ids, ids[1:]), repeat(never)))
-        while merges and (best := min(merges)) != never:
-            at = merges.index(best)
-            ids[at : at + 2] = [best & _ALONE]
-            del merges[at]
-            if at:
-                merges[at - 1] = get((ids[at - 1], ids[at]), never)
-            if at < len(merges):
-                merges[at] = get((ids[at], ids[at + 1]), never)
-        return ids
-
-    def proposed(self, word: bytes) -> list[int]:
-        ids, at, get = [], 0, self.ids.get
-        while at < len(word):
-            end = min(len(word), at + self.longest)
-            while (token := get(word[at:end])) is None:
-                end -= 1
-            ids.append(token)
-            at = end
-        return ids
+        self.pieces = RecentValues(most_words)  # ids as 32-bit integers
+        self.words = RecentValues(most_words)
+
+    def merged(self, characters: str) -> list[int]:
+        """Exact encoding of a word written in byte characters."""
+        return [token.id for token in self.merge(characters)]
+
+    def proposed(self, words: list[bytes]) -> np.ndarray:
+        """The longest tokens that match from the start of each word on, with an end token after each word."""
+        joined = b"".join([word + _END for word in words]).decode("latin-1")
+        return np.fromiter((token for _, token in self.longest_tokens.iter_long(joined)), np.int64)
 
     def _are_compatible(self, pairs: np.ndarray) -> np.ndarray:
         distinct, place = np.unique(pairs, return_inverse=True)
@@ -93,34 +104,34 @@ class BytePairCodec:
             verdicts = []
             for pair in new.tolist():
                 tokens = [t for t in (pair >> _PAIR_BITS, pair & _ALONE) if t != _ALONE]
-                verdicts.append(self.merged(b"".join(map(self.bytes_of.__getitem__, tokens))) == tokens)
+                verdicts.append(self.merged("".join(map(self.characters_of.__getitem__, tokens))) == tokens)
             keys = np.concatenate([self.known_pairs, new])
             order = np.argsort(keys)
             self.known_pairs, self.compatible = keys[order], np.concatenate([self.compatible, verdicts])[order].astype(bool)
         return self.compatible[np.searchsorted(self.known_pairs, distinct)][place]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Exact ids of each word: proposals where every token and pair holds, exact merging for the rest."""
-        proposals = [self.proposed(word) for word in words]
-        lengths = np.fromiter(map(len, proposals), np.int64, len(proposals))
-        ends = np.cumsum(lengths)
-        tokens = np.fromiter((t for ids in proposals for t in ids), np.int64, int(ends[-1]) if len(ends) else 0)
-        followers = np.append(tokens[1:], _ALONE)
-        followers[ends[lengths > 0] - 1] = _ALONE
-        fine = self._are_compatible(tokens << _PAIR_BITS | _ALONE) & self._are_compatible(tokens << _PAIR_BITS | followers)
-        word_of = np.repeat(np.arange(len(words)), lengths)
-        for i in np.unique(word_of[~fine]).tolist():
-            proposals[i] = self.merged(words[i])
-        return proposals
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Exact ids of each word, as 32-bit integers: the proposal where every pair holds, exact merging for the rest."""
+        if not words:
+            return []
+        tokens = self.proposed(words)
+        ends = np.flatnonzero(tokens == self.end)
+        followers = np.append(tokens[1:], self.end)
+        fine = self._are_compatible(tokens << _PAIR_BITS | np.where(followers == self.end, _ALONE, followers))
+        fine[ends] = True
+        ids = tokens.astype(np.int32).tobytes()
+        starts = np.append(0, ends[:-1] + 1)
+        encoded = [ids[4 * start : 4 * end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        for i in np.unique(np.searchsorted(ends, np.flatnonzero(~fine))).tolist():
+            encoded[i] = array("i", self.merged(words[i].decode("latin-1").translate(BYTE_CHARACTERS))).tobytes()
+        return encoded
 
     def _learn(self, pieces: list[str]) -> None:
-        split = [_find_words(piece) for piece in pieces]
-        words = [word for word in {word for own in split for word in own} if word not in self.words]
-        self.words.update(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
-        ids = self.words
-        for piece, own in zip(pieces, split, strict=True):
-            tokens = ids[own[0]] if len(own) == 1 else [t for word in own for t in ids[word]]
-            self.pieces[piece] = array("i", tokens).tobytes()
+        split = list(map(_words_of, pieces))
+        words = self.words.unknown({word for own in split for word in own})
+        self.words.update(zip(words, self.encode_words([word.encode() for word in words]), strict=True))
+        get = self.words.__getitem__
+        self.pieces.update(zip(pieces, (get(own[0]) if len(own) == 1 else b"".join(map(get, own)) for own in split), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as 32-bit integers; none for an empty or missing one. Special tokens written in a text get their own id."""
@@ -131,10 +142,7 @@ class BytePairCodec:
             for pieces in own:
                 if isinstance(pieces, list):
                     seen.update(pieces)
-        if len(self.pieces) + len(seen) > self.max_pieces:
-            self.pieces.clear()
-            self.words.clear()
-        self._learn([piece for piece in seen if piece not in self.pieces])
+        self._learn(self.pieces.unknown(seen))
         get = self.pieces.__getitem__
         special = {content: array("i", [i]).tobytes() for content, i in self.special.items()}
         joined = [b"".join([b"".join(map(get, x)) if isinstance(x, list) else special[x] for x in own]) for own in cut]
