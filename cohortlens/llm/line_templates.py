@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.once import evaluated_once
 from cohortlens.llm.stages import stored
 
 # Leading words that lead to a leaf.
@@ -29,6 +28,8 @@ _VARIABLE = r"[^\s\d]*+\d\S*+"
 _UNEVEN_SPACE = r"[ \t\x0B\f\r]{2,}+|[\t\x0B\f\r]"
 # Most lines have neither, and are their own general form.
 _NEEDS_WORK = r"[\d\t\x0B\f\r]|  "
+# From a line's first word to its end.
+_LINE_WITH_WORD = r"\S[^\n]*+"
 
 
 def _general_form(line: Column) -> Column:
@@ -78,25 +79,15 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     numbered = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
     recurring = stored(recurring_lines(numbered), "recurring_lines")
-    lines = _document_lines(numbered).select("row", F.xxhash64("form").alias("form_hash"))
-    hits = lines.join(recurring, "form_hash", "left_semi").groupBy("row").agg(F.collect_set("form_hash").alias("dropped"))
-    marked = numbered.join(hits, "row", "left").select(
-        "doc_id",
-        evaluated_once(
-            lines=F.transform(
-                F.split("text", "\n"),
-                lambda line: F.struct(
-                    line.alias("text"),
-                    line.rlike(r"\S").alias("has_word"),
-                    F.coalesce(F.array_contains("dropped", F.xxhash64(_general_form(line))), F.lit(False)).alias("drop"),
-                ),
-            )
-        ),
-    )
-    count = lambda keep: F.size(F.filter("lines", keep)).cast("long")
+    lines = numbered.select("row", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).filter(F.col("line").rlike(r"\S"))
+    hits = lines.select("row", F.xxhash64("line").alias("line_hash"), F.xxhash64(_general_form(F.col("line"))).alias("form_hash"))
+    dropped = hits.join(recurring, "form_hash", "left_semi").groupBy("row").agg(F.collect_set("line_hash").alias("dropped"))
+    split = F.when(F.col("dropped").isNotNull(), F.split("text", "\n"))
+    kept = F.filter(split, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
+    marked = numbered.join(dropped, "row", "left").select("doc_id", "text", F.size(split).alias("n_split"), kept.alias("kept"))
     return marked.select(
         "doc_id",
-        count(lambda x: x["has_word"]).alias("n_lines"),
-        count(lambda x: x["has_word"] & x["drop"]).alias("n_dropped"),
-        F.array_join(F.transform(F.filter("lines", lambda x: ~(x["has_word"] & x["drop"])), lambda x: x["text"]), "\n").alias("kept_text"),
+        F.regexp_count("text", F.lit(_LINE_WITH_WORD)).cast("long").alias("n_lines"),
+        F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_split") - F.size("kept")).cast("long").alias("n_dropped"),
+        F.coalesce(F.array_join("kept", "\n"), "text").alias("kept_text"),
     )

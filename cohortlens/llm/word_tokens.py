@@ -42,7 +42,10 @@ class _Unclean(Exception):
 
 
 class WordTokenizer(dict):
-    """Encodes texts; a dictionary of the ids of pieces seen so far, emptied when it holds max_pieces."""
+    """Encodes texts; a dictionary of the ids of recent pieces.
+
+    When it holds max_pieces it starts anew, and takes pieces still in use from the generation before.
+    """
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -56,6 +59,7 @@ class WordTokenizer(dict):
         self.merge = self.tokenizer.model.tokenize
         self.space = BYTE_CHARACTERS[0x20] if self.keeps_spaces else ""
         self.max_pieces = max_pieces
+        self.older: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
@@ -77,13 +81,16 @@ class WordTokenizer(dict):
 
     def _store(self, piece: str, ids: bytes) -> bytes:
         if len(self) >= self.max_pieces:
+            self.older = dict(self)
             self.clear()
             self.words.clear()
         self[piece] = ids
         return ids
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha() and _PLAIN(piece):  # a single word
+        if (ids := self.older.get(piece)) is not None:
+            return self._store(piece, ids)
+        if piece.isalpha() and (piece.isascii() or _PLAIN(piece)):  # a single word
             characters = piece if self.keeps_spaces else piece.lower()
             if not piece.isascii():
                 characters = characters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
