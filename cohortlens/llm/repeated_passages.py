@@ -7,12 +7,15 @@ after it, wherever they stand. Anchors are exchanged by a hash of these bytes, w
 passage around them could cover:
 
 - equal surroundings occur twice as a whole, so all of their bytes go, without looking at the text again;
-- surroundings that share an anchor but differ somewhere are fetched once each and compared at every start.
+- surroundings that share an anchor but differ somewhere are fetched once each, and a suffix array over them shows
+  which of their passages occur twice: equal passages make neighbours there.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.stages import packed_text, stored
+from cohortlens.llm.suffix_array import suffix_array
 
 PASSAGE = 200
 GRAM = 104
@@ -34,7 +38,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SIGNED = 1 << 63
 
 # Contexts compared at a time, apart from the rest of the last group.
-_COMPARED = 50_000
+_COMPARED = 5_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -79,39 +83,64 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, "gram long, context long, row long, at long")
 
 
-def _repeated_starts(groups: np.ndarray, before: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which contexts hold a passage that another context of their group holds at the same place around the anchor.
+def _common_with_neighbours(symbols: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+    """For each start, how many symbols its suffix shares with the most similar other suffix, up to `most`."""
+    order = suffix_array(symbols)
+    is_start = np.zeros(len(symbols), bool)
+    is_start[starts] = True
+    pairs = np.flatnonzero(is_start[order[:-1]] & is_start[order[1:]])
+    left, right = order[pairs], order[pairs + 1]
+    common = np.zeros(len(symbols), np.int64)
+    alike = np.arange(len(pairs))
+    padded = np.concatenate([symbols, np.zeros(most, symbols.dtype)])
+    for n in range(most + 1):
+        same = padded[left + n] == padded[right + n] if n < most else np.zeros(len(left), bool)
+        common[left[~same]] = np.maximum(common[left[~same]], n)
+        common[right[~same]] = np.maximum(common[right[~same]], n)
+        left, right = left[same], right[same]
+    return common[starts]
+
+
+def _repeated_starts(groups: list[int], before: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which contexts hold a passage that another context of their group holds as well; groups stand together.
 
     Returns their numbers and the first and last start of such a passage, counted from _BEFORE bytes before the anchor.
+    What all contexts of a group share around the anchor is written as one symbol, the group's core.
     """
-    width = _BEFORE + PASSAGE
-    shift = _BEFORE - before
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    cells = np.zeros((len(texts), width), np.uint8)
-    inside = (np.arange(width) >= shift[:, None]) & (np.arange(width) < (shift + lengths)[:, None])
-    cells[inside] = np.frombuffer(b"".join(texts), np.uint8)
-    codes = (np.arange(1, 257, dtype=np.uint64) * _MIX) ^ (np.arange(1, 257, dtype=np.uint64) * _MIX >> np.uint64(29)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    base = np.uint64(0xD6E8FEB86659FD93)
-    power = np.uint64(1)
-    sums = np.zeros((width + 1, len(texts)), np.uint64)
-    with np.errstate(over="ignore"):
-        for i in range(width):
-            sums[i + 1] = sums[i] * base + codes[cells[:, i]]
-        for _ in range(PASSAGE):
-            power = power * base
-        group_code = groups.astype(np.uint64) * _MIX
-        first = np.full(len(texts), width)
-        last = np.full(len(texts), -1)
-        for start in range(_CHOICES):
-            held = np.flatnonzero((start >= shift) & (start + PASSAGE <= shift + lengths))
-            value = (sums[start + PASSAGE][held] - sums[start][held] * power) * _MIX ^ group_code[held]
-            order = np.argsort(value)
-            equal = np.diff(value[order]) == 0
-            twice = held[order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])]] if len(held) else held
-            first[twice] = np.minimum(first[twice], start)
-            last[twice] = start
-    found = np.flatnonzero(last >= 0)
-    return found, first[found], last[found]
+    parts, n_left, n_right, core_left, core_right, core = [], [], [], [], [], []
+    for number, (_, members) in enumerate(groupby(range(len(texts)), groups.__getitem__)):
+        own = list(members)
+        lefts = [texts[i][: before[i]][::-1] for i in own]
+        rights = [texts[i][before[i] + GRAM :] for i in own]
+        shared_left, shared_right = len(os.path.commonprefix(lefts)), len(os.path.commonprefix(rights))
+        for left, right in zip(lefts, rights, strict=True):
+            parts += [left[shared_left:][::-1], b"\0", right[shared_right:], b"\0"]
+            n_left.append(len(left) - shared_left)
+            n_right.append(len(right) - shared_right)
+        core_left += [shared_left] * len(own)
+        core_right += [shared_right] * len(own)
+        core += [number] * len(own)
+    n_left, n_right, core_left, core_right = map(np.array, (n_left, n_right, core_left, core_right))
+    symbols = np.append(np.frombuffer(b"".join(parts), np.uint8).astype(np.int64) + 2, 0)
+    ends = np.cumsum(n_left + n_right + 2) - 1
+    cores = ends - n_right - 1
+    symbols[ends] = 1
+    symbols[cores] = np.array(core) + 258
+
+    # Every start up to the core, with the bytes of the passage that lie before the anchor.
+    context = np.repeat(np.arange(len(texts)), n_left + 1)
+    to_core = np.repeat(np.cumsum(n_left + 1) - 1, n_left + 1) - np.arange(len(context))
+    common = _common_with_neighbours(symbols, cores[context] - to_core, _BEFORE * 2 + 2)
+    ahead = core_left[context] + to_core
+    beyond = core_right[context] + np.minimum(common - to_core - 1, n_right[context])
+    found = (common > to_core) & (ahead + beyond >= _BEFORE)
+    # A passage that starts inside the core may start as late as what is shared beyond it allows.
+    latest = np.where(to_core == 0, np.maximum(0, _BEFORE - beyond), ahead)
+    first, last = np.full(len(texts), PASSAGE), np.full(len(texts), -1)
+    np.minimum.at(first, context[found], _BEFORE - ahead[found])
+    np.maximum.at(last, context[found], _BEFORE - latest[found])
+    held = np.flatnonzero(last >= 0)
+    return held, first[held], last[held]
 
 
 def _compared_contexts(contexts: DataFrame) -> DataFrame:
@@ -122,7 +151,7 @@ def _compared_contexts(contexts: DataFrame) -> DataFrame:
 
         def spans(rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
             gram, row, at, before, text = zip(*rows, strict=True)
-            found, first, last = _repeated_starts(np.array(gram), np.array(before), list(text))
+            found, first, last = _repeated_starts(gram, before, text)
             origin = np.array(at)[found] - _BEFORE
             columns = [pa.array(np.array(row)[found]), pa.array(origin + first), pa.array(origin + last + PASSAGE)]
             return pa.RecordBatch.from_arrays(columns, ["row", "first", "end"])
