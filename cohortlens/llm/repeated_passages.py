@@ -3,8 +3,8 @@
 Every byte that lies in a string of PASSAGE bytes which also starts elsewhere is removed. Comparing all strings of all
 texts would move the corpus many times over, so they are found through anchors: in each run of _CHOICES neighbouring
 positions, the one whose next 8 bytes hash lowest. Equal passages choose equal anchors, each with GRAM equal bytes
-after it, wherever they stand. Anchors are exchanged by a hash of these bytes, with a hash of everything that a
-passage around them could cover:
+after it, wherever they stand. Anchors are exchanged by a hash of these bytes, with a hash of everything that the
+passages choosing them cover:
 
 - equal surroundings occur twice as a whole, so all of their bytes go, without looking at the text again;
 - surroundings that share an anchor but differ somewhere are fetched once each, and a suffix array over them shows
@@ -50,37 +50,50 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[: len(values) - width + size], values[width - size :]) if size < width else values
 
 
-def anchors(text: bytes) -> np.ndarray:
-    """Positions that some passage of the text chooses as its anchor."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions that some passage of the text chooses as its anchor, and the first and last start of these passages."""
     if len(text) < PASSAGE:
-        return np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     data = np.frombuffer(text, np.uint8)
     words = np.lib.stride_tricks.sliding_window_view(data, 8)[: len(data) - GRAM + 1].copy().view("<u8").ravel()
     order = ((words ^ words >> np.uint64(31)) * _MIX >> np.uint64(32)).astype(np.uint32)
     lowest = _sliding(np.minimum, order, _CHOICES)
     edge = np.zeros(_CHOICES - 1, np.uint32)
-    return np.flatnonzero(order == _sliding(np.maximum, np.concatenate([edge, lowest, edge]), _CHOICES))
+    around = np.concatenate([edge, lowest, edge])  # the lowest hash seen from each start, _BEFORE places further on
+    chosen = np.flatnonzero(order == _sliding(np.maximum, around, _CHOICES))
+    first, last = np.empty_like(chosen), np.empty_like(chosen)
+    for at in range(0, len(chosen), 10_000):
+        own = chosen[at : at + 10_000]
+        chooses = np.lib.stride_tricks.sliding_window_view(around, _CHOICES)[own] == order[own, None]
+        starts = np.arange(-_BEFORE, 1) + own[:, None]
+        chooses &= (starts >= 0) & (starts < len(lowest))
+        first[at : at + 10_000] = own - _BEFORE + chooses.argmax(axis=1)
+        last[at : at + 10_000] = own - chooses[:, ::-1].argmax(axis=1)
+    return chosen, first, last
 
 
 def _anchor_rows(documents: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, grams, contexts = [], [], [], []
+            rows, places, firsts, ends, grams, contexts = [], [], [], [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = anchors(text)
+                own, first, last = anchors(text)
+                end = last + PASSAGE
                 view = memoryview(text)
-                for at in own.tolist():
-                    before = min(at, _BEFORE)
+                for at, start, stop in zip(own.tolist(), first.tolist(), end.tolist(), strict=True):
                     grams.append(xxh3_64_intdigest(view[at : at + GRAM]) - _SIGNED)
-                    contexts.append(xxh3_64_intdigest(view[at - before : at + PASSAGE], before) - _SIGNED)
+                    contexts.append(xxh3_64_intdigest(view[start:stop], at - start) - _SIGNED)
                 places.append(own)
+                firsts.append(own - first)
+                ends.append(end - own)
                 rows.append(np.full(len(own), row, np.int64))
             if grams:
                 columns = [pa.array(grams, pa.int64()), pa.array(contexts, pa.int64())]
                 columns += [pa.array(np.concatenate(rows)), pa.array(np.concatenate(places), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "context", "row", "at"])
+                columns += [pa.array(np.concatenate(x).astype(np.int16)) for x in (firsts, ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "context", "row", "at", "before", "after"])
 
-    return documents.mapInArrow(find, "gram long, context long, row long, at long")
+    return documents.mapInArrow(find, "gram long, context long, row long, at long, before short, after short")
 
 
 def _common_with_neighbours(symbols: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
@@ -170,7 +183,7 @@ def _compared_contexts(contexts: DataFrame) -> DataFrame:
 
 
 def _context_texts(needed: DataFrame, packed: DataFrame) -> DataFrame:
-    wanted = needed.groupBy("row").agg(F.collect_list(F.struct("gram", "at")).alias("wanted"))
+    wanted = needed.groupBy("row").agg(F.collect_list(F.struct("gram", "at", "before", "after")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -179,8 +192,8 @@ def _context_texts(needed: DataFrame, packed: DataFrame) -> DataFrame:
             for row, packed_text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 text = unpack(packed_text)
                 for place in places:
-                    before = min(place["at"], _BEFORE)
-                    out.append((place["gram"], row, place["at"], before, text[place["at"] - before : place["at"] + PASSAGE]))
+                    at, before = place["at"], place["before"]
+                    out.append((place["gram"], row, at, before, text[at - before : at + place["after"]]))
             if out:
                 kinds = [pa.int64()] * 4 + [pa.binary()]
                 arrays = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)]
@@ -204,9 +217,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     )
     found = stored(found, "repeated_anchors")
     whole = found.filter("n_equal > 1").select(
-        "row", F.greatest(F.col("at") - _BEFORE, F.lit(0)).alias("first"), (F.col("at") + PASSAGE).alias("end")
+        "row", (F.col("at") - F.col("before")).alias("first"), (F.col("at") + F.col("after")).alias("end")
     )
-    needed = found.filter("differs and number = 1").select("gram", "row", "at")
+    needed = found.filter("differs and number = 1").select("gram", "row", "at", "before", "after")
     return whole.unionByName(_compared_contexts(_context_texts(needed, packed_text(documents))))
 
 
