@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.stages import packed_text, stored
+from cohortlens.llm.stages import packed_text, row_key, stored, without_copies
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -160,22 +160,15 @@ def _compared(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(compare, "set_key long, n_links long, connected long")
 
 
-def similarity_classes(documents: DataFrame) -> DataFrame:
-    """Join texts whose word 5-grams have a Jaccard similarity of THRESHOLD or more.
-
-    Returns one row per input row: doc_id, class_id (smallest doc_id among all texts connected to it by such links),
-    n_links (other documents that are similar to it, copies included). Words are runs without white space. A text of
-    fewer than five words is one shingle. A missing or empty text has no links and is a class of its own. Repeated
-    rows are copies of each other. An empty table gives an empty result.
-    """
+def _classified(documents: DataFrame) -> DataFrame:
+    """Each row's doc_id and row hash, the first row of its class (`first`; none for a text without words), n_links."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = documents.select(
-        F.xxhash64("doc_id", text).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("text")
-    )
+    doc_id = F.col("doc_id").cast("long")
+    keyed = documents.select(F.xxhash64(doc_id, text).alias("row"), doc_id.alias("doc_id"), text.cast("binary").alias("text"))
     signed = stored(_signed_sets(keyed), "shingle_signatures")
     members = signed.filter("set_key is not null")
     sets = members.groupBy("set_key").agg(
-        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"), F.min("row").alias("row")
+        F.count("*").alias("n_documents"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     )
     shared = members.select("set_key", F.explode("prefixes").alias("prefix")).distinct()
     groups = shared.groupBy("prefix").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).filter("first < last")
@@ -185,7 +178,7 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     candidates = labels.unionByName(roots).withColumnRenamed("node", "set_key")
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     wanted = stored(
-        candidates.join(sizes, "component").join(sets, "set_key").select("row", "component", "set_key", "n_documents", "n_blocks"),
+        candidates.join(sizes, "component").join(sets, "set_key").select("first.row", "component", "set_key", "n_documents", "n_blocks"),
         "similar_candidates",
     )
     # Of repeated rows, which share a key, one text is enough.
@@ -215,18 +208,33 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
         .select(
             "set_key",
             F.coalesce("component", "set_key").alias("component"),
-            "first_id",
+            "first",
             (F.coalesce("n_links", F.lit(0)) + F.col("n_documents") - 1).alias("n_links"),
         )
     )
-    first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    by_set = stored(labelled.join(first_ids, "component").select("set_key", "class_id", "n_links"), "similarity_classes")
-    return signed.select("doc_id", "set_key").join(by_set, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    by_set = stored(labelled.drop("first").join(firsts, "component").select("set_key", "first", "n_links"), "similarity_classes")
+    return signed.select("doc_id", "row", "set_key").join(by_set, "set_key", "left").drop("set_key")
+
+
+def similarity_classes(documents: DataFrame) -> DataFrame:
+    """Join texts whose word 5-grams have a Jaccard similarity of THRESHOLD or more.
+
+    Returns one row per input row: doc_id, class_id (smallest doc_id among all texts connected to it by such links),
+    n_links (other documents that are similar to it, copies included). Words are runs without white space. A text of
+    fewer than five words is one shingle. A missing or empty text has no links and is a class of its own. Repeated
+    rows are copies of each other. An empty table gives an empty result.
+    """
+    class_id = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _classified(documents).select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each similarity class, the one with the smallest doc_id, with all its columns."""
-    dropped = similarity_classes(documents).filter("doc_id != class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One document of each similarity class, the one with the smallest doc_id, with all its columns.
+
+    Rows with a missing or repeated id are told apart by their text; texts without words all stay.
+    """
+    key = F.struct(F.col("doc_id").alias("id"), F.col("row").alias("hash"))
+    first = F.struct(F.col("first.doc_id").alias("id"), F.col("first.row").alias("hash"))
+    copies = _classified(documents).filter("n_links > 0").select(key.alias("row"), (key == first).alias("stays"))
+    return without_copies(documents, row_key(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))), copies)

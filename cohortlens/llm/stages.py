@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.sources.store import checkpoint_root, new_version_id
@@ -40,6 +41,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Names a row by its id and text, also when the id is missing or shared; only repeated rows have the same key."""
+    return F.struct(doc_id.alias("id"), F.xxhash64(doc_id, text).alias("hash"))
+
+
+def without_copies(documents: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
+    """The documents without the rows that `copies` rejects, and one row of each set of repeated rows it keeps.
+
+    `copies` has one entry (row, stays) for every row that belongs to a group, `row` being its `key`. Rows of
+    documents that are not listed stay.
+    """
+    rows = stored(copies.groupBy("row").agg(F.max("stays").alias("stays"), F.count("*").alias("n_rows")), "copy_rows")
+    repeated = stored(rows.filter("stays and n_rows > 1").select("row"), "repeated_rows")
+    keyed = documents.select(F.struct(*documents.columns).alias("document"), key.alias("row"))
+    single = keyed.join(rows.filter("not stays or n_rows > 1").select("row"), "row", "left_anti")
+    first = keyed.join(repeated, "row", "left_semi").groupBy("row").agg(F.first("document").alias("document"))
+    return single.select("document.*").unionByName(first.select("document.*"))
+
+
 def packed_text(documents: DataFrame) -> DataFrame:
     """Compress texts for joins that move them: the last column, `text` (UTF-8 bytes), becomes `packed`."""
 

@@ -1,10 +1,12 @@
 """Exact copies, similar texts, repeated passages and recurring lines against plain-Python readings."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
 from cohortlens.llm import exact_dedup, line_templates, near_duplicates, repeated_passages
+from tests.llm.conftest import prose
 
 
 def as_rows(df):
@@ -27,6 +29,22 @@ def test_exact_groups(corpus, corpus_rows, no_documents):
     assert {r[0] for r in kept.collect()} == {w[0] for w in want if w[3]} | {None}
 
 
+def test_one_row_of_each_text_survives_all_stages(spark):
+    """Repeated rows, missing ids and an id shared by different texts; every text has over 200 bytes."""
+    rng = random.Random(8)
+    repeated, nameless, copied, unique, edited = (prose(rng, 80) for _ in range(5))
+    rows = [(1, repeated)] * 3 + [(None, nameless)] * 2 + [(None, nameless + " ")] + [(2, copied), (3, copied), (3, unique)]
+    rows += [(None, edited), (None, edited + " Twice."), (4, edited + " Again.")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = [(1, repeated), (2, copied), (3, unique), (4, edited + " Again."), (None, nameless + " ")]
+    left = near_duplicates.drop_near_duplicates(exact_dedup.drop_exact_copies(documents))
+    assert as_rows(left) == sorted(want, key=repr)
+    assert as_rows(repeated_passages.documents_without_repeats(left)) == sorted(want, key=repr)
+    # Similar texts alone are told apart in the same way.
+    alone = near_duplicates.drop_near_duplicates(documents).collect()
+    assert sorted(r.text.strip() for r in alone) == sorted(text.strip() for _, text in want)
+
+
 def test_similarity_classes(corpus, corpus_rows, no_documents):
     sets = []
     for row in corpus_rows:
