@@ -35,6 +35,20 @@ def test_bad_lines_go_and_gutted_documents_are_rejected(spark):
     assert not rows[1].kept
 
 
+def test_long_boilerplate_is_told_from_prose_by_its_phrases(spark):
+    """The notice is made up for the test."""
+    notice = (
+        "We and our partners store cookies on your device to measure visits and to show you offers that suit you. By "
+        "staying on this page you accept our cookie policy and our privacy policy. Click here to change your choice, or "
+        "read more about the partners we work with."
+    )
+    prose = "The captain wrote a long letter about the harbour and its bridges in winter. " * 5
+    mention = prose + "The council had asked for a privacy policy."
+    lines = spark.createDataFrame([(notice,), (mention,), (prose,)], "line string")
+    assert min(len(notice), len(mention)) > line_cleaning.SHORT_LINE
+    assert [r[0] for r in lines.select(line_cleaning.line_passes(F.col("line"))).collect()] == [False, True, True]
+
+
 def test_licence_scan(corpus, corpus_rows, spark, no_documents):
     found = {r.doc_id: r for r in licence_scan.scan_licences(corpus).collect()}
     by_text = {r[1]: r[0] for r in corpus_rows}
