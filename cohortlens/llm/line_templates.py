@@ -1,13 +1,16 @@
 """Line deduplication by templates: lines that differ only in variable fields count as one.
 
-Lines are parsed like log messages, by a tree of fixed depth: the number of words, then the first words. All lines of
+Lines are parsed like log messages, by a tree: the number of words, then the first words lead to a leaf. All lines of
 a leaf are compared word by word. A position where one word clearly prevails is fixed, any other is variable; the
-fixed words are the leaf's template, and a line belongs to it when it has enough of them. A template that lines of
-many documents share is boilerplate, and its lines are dropped everywhere.
+fixed words are a template, and a line belongs to it when it has enough of them. Lines that do not are split further
+by their most frequent words, so a leaf has as many templates as its lines need. A template that lines of many
+documents share is boilerplate, and its lines are dropped everywhere.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from cohortlens.llm.stages import stored
 
 # Leading words that lead to a leaf.
 DEPTH = 3
-# Share of a leaf's lines, in percent, that must have the same word at a position for it to be fixed.
+# Share of a group's lines, in percent, that must have the same word at a position for it to be fixed.
 FIXED = 60
 # Share of a line's words, in percent, that must equal the fixed words of the template.
 ALIKE = 70
@@ -46,26 +49,69 @@ def _document_lines(documents: DataFrame) -> DataFrame:
     return forms.select("row", leaf.alias("leaf"), "form")
 
 
+def _crowded(forms: DataFrame) -> DataFrame:
+    """The forms of groups that enough lines reach to hold a recurring template, with that number (`n_lines`)."""
+    sizes = forms.groupBy("group").agg(F.sum("n_documents").alias("n_lines")).filter(F.col("n_lines") >= MANY_DOCUMENTS)
+    return forms.join(sizes, "group")
+
+
+def _split_groups(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One level of the tree below the leaves: the templates found (leaf, template, word), and the forms of the next.
+
+    A group whose prevailing words make up enough of enough lines has a template. Its other forms go on, each with
+    those that share its most frequent word that does not prevail. Words too rare for any template are left out.
+    """
+    words = forms.withColumn("word", F.explode("words")).drop("words")
+    counts = words.groupBy("group", "word").agg(F.sum("n_documents").alias("n"))
+    frequent = counts.filter(F.col("n") * 100 > MANY_DOCUMENTS * FIXED)
+    shared = (
+        words.join(frequent, ["group", "word"])
+        .groupBy("leaf", "group", "n_lines", "form_hash", "n_documents", "n_words")
+        .agg(F.collect_list(F.struct("n", "word")).alias("shared"))
+        .filter(F.size("shared") * 100 >= F.col("n_words") * ALIKE)
+    )
+    prevails = lambda x: x["n"] * 100 > F.col("n_lines") * FIXED
+    level = stored(
+        shared.withColumn("fixed", F.filter("shared", prevails))
+        .withColumn("next", F.array_max(F.filter("shared", lambda x: ~prevails(x)))["word"])
+        .withColumn("alike", F.size("fixed") * 100 >= F.col("n_words") * ALIKE),
+        "template_levels",
+    )
+    alike = level.filter("alike")
+    found = alike.groupBy("group").agg(F.sum("n_documents").alias("n_template")).filter(F.col("n_template") >= MANY_DOCUMENTS)
+    templates = alike.join(found, "group").select("leaf", F.col("group").alias("template"), F.explode("fixed.word").alias("word"))
+    others = level.join(found, "group", "left").filter("next is not null and not (alike and n_template is not null)")
+    below = others.select(
+        "leaf", F.xxhash64("group", "next").alias("group"), "form_hash", "n_documents", "n_words", F.col("shared.word").alias("words")
+    )
+    return stored(templates.distinct(), "line_templates"), stored(_crowded(below), "template_groups")
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """Hashes (`form_hash`) of the general forms of all lines whose template occurs in MANY_DOCUMENTS or more."""
     forms = stored(
         _document_lines(documents).groupBy("leaf", "form").agg(F.count("*").alias("n_documents")), "line_forms"
+    ).withColumn("form_hash", F.xxhash64("form"))
+    recurring = forms.filter(F.col("n_documents") >= MANY_DOCUMENTS).select("form_hash")
+    # Most leaves hold the single line of one document.
+    crowded = stored(_crowded(forms.withColumn("group", F.col("leaf"))), "crowded_leaves")
+    words = F.transform(F.split("form", " "), lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    leaves = crowded.withColumn("words", words).withColumn("n_words", F.size("words")).drop("form")
+    found, groups = [], leaves
+    while not groups.isEmpty():
+        templates, groups = _split_groups(groups)
+        found.append(templates)
+    if not found:
+        return recurring
+    # All lines of a leaf are compared: a field that is frequent in other lines may have led one away from its template.
+    matches = (
+        leaves.select("leaf", "form_hash", "n_words", F.explode("words").alias("word"))
+        .join(reduce(DataFrame.unionByName, found), ["leaf", "word"])
+        .groupBy("form_hash", "n_words", "template")
+        .agg(F.count("*").alias("n_alike"))
+        .filter(F.col("n_alike") * 100 >= F.col("n_words") * ALIKE)
     )
-    # Only leaves that enough lines reach can hold a recurring template; most hold the single line of one document.
-    leaves = forms.groupBy("leaf").agg(F.sum("n_documents").alias("n_lines")).filter(F.col("n_lines") >= MANY_DOCUMENTS)
-    crowded = forms.join(leaves, "leaf").select("leaf", "n_lines", "n_documents", F.xxhash64("form").alias("form_hash"), "form")
-    words = crowded.select("*", F.posexplode(F.split("form", " ")).alias("at", "word")).drop("form")
-    counts = words.groupBy("leaf", "at", "word").agg(F.sum("n_documents").alias("n"), F.first("n_lines").alias("n_lines"))
-    fixed = counts.filter(F.col("n") * 100 > F.col("n_lines") * FIXED).select("leaf", "at", "word")
-    alike = (
-        words.join(fixed.withColumn("is_fixed", F.lit(1)), ["leaf", "at", "word"], "left")
-        .groupBy("leaf", "form_hash", "n_documents")
-        .agg(F.count("*").alias("n_words"), F.count("is_fixed").alias("n_alike"))
-        .withColumn("in_template", F.col("n_alike") * 100 >= F.col("n_words") * ALIKE)
-    )
-    templates = alike.filter("in_template").groupBy("leaf").agg(F.sum("n_documents").alias("n_template"))
-    recurs = (F.col("in_template") & (F.col("n_template") >= MANY_DOCUMENTS)) | (F.col("n_documents") >= MANY_DOCUMENTS)
-    return alike.join(templates, "leaf", "left").filter(recurs).select("form_hash").distinct()
+    return recurring.unionByName(matches.select("form_hash")).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:

@@ -102,3 +102,14 @@ def test_recurring_lines(spark, no_documents):
         assert (found[i].n_lines, found[i].n_dropped, found[i].kept_text) == (2, 1, text.split("\n")[1])
     assert [(found[i].n_lines, found[i].n_dropped, found[i].kept_text) for i in (25, 26, 27)] == [(0, 0, ""), (0, 0, ""), (1, 0, texts[27])]
     assert line_templates.drop_recurring_lines(no_documents).count() == 0
+
+
+def test_templates_of_one_leaf_do_not_hide_each_other(spark):
+    """Two templates and ordinary lines, all of ten words with the same beginning; some names stand in both."""
+    names = [f"{a}{b}" for a in ("Al", "Be", "Cor", "Da", "El") for b in ("na", "rik", "sto", "mi", "va", "len")]
+    texts = [f"This article was written by {name} for the travel desk" for name in names]
+    texts += [f"This article was translated from {name} with kind permission only" for name in names]
+    ordinary = [f"This article was {a}ed near {names[0]} {b}ly {a}{b} {b}{a} {a}" for a in names for b in names[:3]]
+    documents = spark.createDataFrame(list(enumerate(texts + ordinary)), "doc_id long, text string")
+    found = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents).collect()}
+    assert [found[i] for i in range(len(found))] == [1] * len(texts) + [0] * len(ordinary)
