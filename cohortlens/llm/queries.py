@@ -16,6 +16,7 @@ from cohortlens.llm import (
     near_duplicates,
     packing,
     repeated_passages,
+    sketch_duplicates,
     token_files,
     toxicity,
 )
@@ -100,3 +101,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of similar texts and its number of similar documents."""
     return near_duplicates.similarity_classes(read_documents(spark, data_dir))
+
+
+def sketched_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and the smallest document that links of 85 % similarity lead to."""
+    return sketch_duplicates.sketch_duplicates(read_documents(spark, data_dir))
