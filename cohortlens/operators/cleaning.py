@@ -19,7 +19,6 @@ from cohortlens.config import (
     BLANK_CUSTOMER_IDS,
     CUSTOMER_ID_LENGTH,
     PRODUCT_CODE_PATTERN,
-    RAW_COLUMNS,
     REGULAR_CODE_LENGTHS,
     as_date,
 )
@@ -35,11 +34,12 @@ def nullify_blank_customers(raw: DataFrame, blanks: tuple[str, ...] = BLANK_CUST
     return raw.withColumn("customer_id", null_if_in(F.col("customer_id"), blanks))
 
 
-def valid_sales(raw: DataFrame) -> DataFrame:
+def valid_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Paid lines with a known customer, typed: quantity as bigint, invoice_date parsed into invoice_ts.
 
     Blank ids are nulled first, so ' ' does not pass as a customer. No deduplication; fees, returns with positive
-    quantity and lines after any cutoff stay in. Unreadable dates give a NULL invoice_ts and the row stays.
+    quantity and lines after any cutoff stay in. Unreadable dates give a NULL invoice_ts and the row stays. Further
+    columns of raw that `keep` names come last.
     """
     cleaned = nullify_blank_customers(raw)
     kept = cleaned.filter(
@@ -58,8 +58,9 @@ def valid_sales(raw: DataFrame) -> DataFrame:
         "unit_price",
         "customer_id",
         "country",
+        *keep,
     )
-    return typed.select("invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country")
+    return typed.select("invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country", *keep)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
@@ -67,18 +68,18 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return (quantity.cast("decimal(20,0)") * unit_price).cast("decimal(18,2)")
 
 
+def is_product_sale(before: dt.date | str) -> Column:
+    """Whether a valid line sells a product (not a fee or service) before the given day."""
+    return F.col("stock_code").rlike(PRODUCT_CODE_PATTERN) & (F.col("invoice_ts") < F.lit(as_date(before)).cast("timestamp_ntz"))
+
+
 def product_sales(valid: DataFrame, cutoff: dt.date | str = dt.date(2011, 12, 1)) -> DataFrame:
     """Distinct product sales strictly before the cutoff, with invoice_month and line_total.
 
     Fee and service codes (not starting with a digit) and NULL timestamps drop out. Rows that differ only in
     description or country collapse into one; rows that differ in price stay apart.
     """
-    cut = as_date(cutoff)
-    sales = (
-        valid.filter(F.col("stock_code").rlike(PRODUCT_CODE_PATTERN) & (F.col("invoice_ts") < F.lit(cut).cast("timestamp_ntz")))
-        .select(*SALE_KEY)
-        .distinct()
-    )
+    sales = valid.filter(is_product_sale(cutoff)).select(*SALE_KEY).distinct()
     return sales.select(
         *SALE_KEY,
         month_start(F.col("invoice_ts")).alias("invoice_month"),
@@ -132,8 +133,3 @@ def clean_by_length_rules(raw: DataFrame, keep_returns: bool = False) -> DataFra
         F.date_format(ts, "HH:mm:ss").alias("invoice_time"),
         F.month(ts).alias("month_of_year"),
     ).distinct()
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    """The eight raw columns in export order."""
-    return df.select(*RAW_COLUMNS)

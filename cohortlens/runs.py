@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_SETTINGS as D
-from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, profiling, revenue
-from cohortlens.plans import incremental, ingest, reports
+from cohortlens.operators import approx, churn, cleaning, cohorts, feed_audit, insights, lifecycle, profiling, returns, revenue
+from cohortlens.plans import churn_forecast, customer_jobs, incremental, ingest, reports, restatement
 from cohortlens.sources import feed
 from cohortlens.sources.store import checkpoint_root, save_stage
 from cohortlens.sources.tables import read_invoice_feed, read_invoice_lines, read_report_dates
@@ -177,6 +177,25 @@ def retention_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.retention_vs_peers_from_cells(cohorts.cohort_cells(sales), cohorts.customer_cohorts(sales), D.cutoff)
 
 
+def refund_adjusted_nrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.refund_adjusted_nrr(_sales(spark, data_dir), returns.product_returns(_raw(spark, data_dir), D.cutoff))
+
+
+# Lifecycle ------------------------------------------------------------------------------------------------------
+
+
+def customer_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.customer_reactivation(_valid(spark, data_dir), D.cutoff, D.snapshot, D.churn_days)
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.repeat_purchase_curve(_sales(spark, data_dir), D.cutoff)
+
+
+def entry_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.entry_products(_sales(spark, data_dir), D.cutoff, D.churn_days)
+
+
 # Approximate ----------------------------------------------------------------------------------------------------
 
 
@@ -343,6 +362,26 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.data_quality_report(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "data_quality"), D)
 
 
+def match_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_jobs.match_returns_job(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "returns"), D.cutoff)
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_jobs.customer_segments_job(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "segments"), D.cutoff)
+
+
+def churn_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_forecast.churn_forecast_job(spark, _raw(spark, data_dir), job_dir(spark, data_dir, "churn_forecast"), days=D.churn_days)
+
+
+def report_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored report setting as published at its cutoff and as it is now, with all export files."""
+    arrived = feed.parsed_lines(read_invoice_feed(spark, data_dir)).filter("reason is null")
+    sales = restatement.known_sales(_raw(spark, data_dir), arrived)
+    restated = restatement.restated_cells(sales, read_report_dates(spark, data_dir))
+    return save_stage(spark, restated, job_dir(spark, data_dir, "restatement"))
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_views(spark, _raw(spark, data_dir), D)
 
