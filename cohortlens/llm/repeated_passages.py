@@ -13,9 +13,8 @@ passages choosing them cover:
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,22 +113,39 @@ def _common_with_neighbours(symbols: np.ndarray, starts: np.ndarray, most: int)
     return common[starts]
 
 
+def _n_shared(a: bytes, b: bytes) -> int:
+    """How many bytes a and b share at their beginning."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
+def _reaches(sides: list[bytes]) -> tuple[int, list[int]]:
+    """How many bytes all sides share at their beginning, and each one with the side most like it."""
+    order = sorted(range(len(sides)), key=sides.__getitem__)
+    shared = [_n_shared(sides[a], sides[b]) for a, b in pairwise(order)]
+    reach = [0] * len(sides)
+    for i, before, after in zip(order, [0, *shared], [*shared, 0], strict=True):
+        reach[i] = max(before, after)
+    return min(shared, default=0), reach
+
+
 def _repeated_starts(groups: list[int], before: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which contexts hold a passage that another context of their group holds as well; groups stand together.
 
     Returns their numbers and the first and last start of such a passage, counted from _BEFORE bytes before the anchor.
-    What all contexts of a group share around the anchor is written as one symbol, the group's core.
+    What all contexts of a group share around the anchor is written as one symbol, the group's core. Bytes that no other
+    context of the group shares up to the anchor cannot lie in a repeated passage and are left out.
     """
     parts, n_left, n_right, core_left, core_right, core = [], [], [], [], [], []
     for number, (_, members) in enumerate(groupby(range(len(texts)), groups.__getitem__)):
         own = list(members)
         lefts = [texts[i][: before[i]][::-1] for i in own]
         rights = [texts[i][before[i] + GRAM :] for i in own]
-        shared_left, shared_right = len(os.path.commonprefix(lefts)), len(os.path.commonprefix(rights))
-        for left, right in zip(lefts, rights, strict=True):
-            parts += [left[shared_left:][::-1], b"\0", right[shared_right:], b"\0"]
-            n_left.append(len(left) - shared_left)
-            n_right.append(len(right) - shared_right)
+        (shared_left, reach_left), (shared_right, reach_right) = _reaches(lefts), _reaches(rights)
+        for left, right, to_left, to_right in zip(lefts, rights, reach_left, reach_right, strict=True):
+            parts += [left[shared_left:to_left][::-1], b"\0", right[shared_right:to_right], b"\0"]
+            n_left.append(to_left - shared_left)
+            n_right.append(to_right - shared_right)
         core_left += [shared_left] * len(own)
         core_right += [shared_right] * len(own)
         core += [number] * len(own)
