@@ -6,13 +6,16 @@ inverted lists of such runs bring them together, where single values would gathe
 For a candidate pair, the part of the two sketches below the smaller of their ends is a sketch of the union, and the
 share of common values in it estimates the similarity. Pairs that may reach the threshold are compared on full sets.
 
-Lists are not expanded into all pairs. First every set is compared with the smallest one of each of its lists. That
-connects most groups of copies. Then only pairs that are still in different groups are compared.
+Lists are not expanded into all pairs. Edited copies keep most of the runs of their original, but not of each other. So
+every set is first compared with the most central one of each of its lists: the one whose runs occur most often. That
+connects most groups of copies. Where a list still holds several groups, its sets are compared in blocks, whose tasks
+only report what is connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +24,27 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.near_duplicates import similar_pairs
 from cohortlens.llm.stages import stored
 
 SHINGLE_WORDS = 3
 # Texts are linked at this similarity, in percent.
 THRESHOLD = 85
 
-RETAINED = 128
+RETAINED = 96
 # Neighbouring retained values in a run. With so many retained values, two sets at the threshold have no long run in
-# common once in 50 million pairs. Small sets are retained whole; there, one missing shingle leaves a short run.
-LONG_RUN, SHORT_RUN = 6, 3
+# common once in 500 million pairs. Small sets are retained whole; there, one missing shingle leaves a short run.
+LONG_RUN, SHORT_RUN = 5, 3
 # Sets with fewer shingles than the first have short runs, with as many as the second or more long ones. A pair at the
 # threshold lies on one side at least.
 SHORT_BELOW, LONG_FROM = 48, 40
 # Smaller sets are only alike if they are equal.
 LEAST_SHINGLES = 6
-# Candidates must reach this estimate: six standard errors below the threshold.
-LEAST_ESTIMATE = 0.66
+# Candidates must reach this estimate: over five standard errors below the threshold.
+LEAST_ESTIMATE = 0.65
 
-# Sets that are compared with another one in the same task.
-_BLOCK = 2000
+# Sets that are compared with one other set, or with each other, at a time.
+_PARTNERS, _BLOCK = 2000, 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,7 +124,7 @@ def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar. A task holds one set a at a time and reads its partners."""
-    counted = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    counted = pairs.groupBy("a").agg(F.ceil(F.count("*") / _PARTNERS).cast("int").alias("blocks"))
     partners = pairs.join(counted, "a").select("a", F.pmod(F.hash("b"), F.col("blocks")).alias("block"), F.col("b").alias("set_key"))
     owners = counted.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("a").alias("set_key"))
     wanted = partners.unionByName(owners).join(sets, "set_key")
@@ -145,6 +149,46 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _connected_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect similar sets of one group: each set with the smallest one that it is connected to.
+
+    members has group, set_key and component; sets of the same component need no further link. Groups are compared block
+    by block, so a task holds two blocks of sets.
+    """
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "group").withColumn("block", F.pmod(F.hash("set_key"), F.col("blocks")))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    comparison = ["group", "low", "high"]
+    rows = (
+        paired.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "component", "set_key")
+        .join(sets, "set_key")
+        .select(*comparison, "component", "set_key", "shingles")
+        .repartition(*comparison)
+        .sortWithinPartitions(*comparison)
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_batches() -> Iterator[tuple]:
+            for batch in batches:
+                yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+        for _, compared in groupby(of_batches(), key=lambda r: r[:3]):
+            _, _, _, components, keys, shingles = zip(*compared, strict=True)
+            if len(set(components)) == 1:
+                continue
+            similar = similar_pairs([np.frombuffer(s, np.uint64) for s in shingles], THRESHOLD / 100)
+            key, lowest = np.array(keys), np.array(keys)
+            while True:
+                lower = np.minimum(lowest, np.where(similar, lowest[None, :], np.iinfo(np.int64).max).min(axis=1))
+                if (lower == lowest).all():
+                    break
+                lowest = lower
+            linked = lowest < key
+            yield pa.RecordBatch.from_arrays([pa.array(key[linked]), pa.array(lowest[linked])], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long")
+
+
 def _full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full shingle sets of the wanted sets (row, set_key), read again from one text of each."""
 
@@ -175,22 +219,25 @@ def sketch_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(members.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("sketch").alias("sketch"), F.first("runs").alias("runs")), "sketched_sets")
 
     entries = sets.select("set_key", F.explode("runs").alias("run"))
-    shared = entries.groupBy("run").agg(F.min("set_key").alias("smallest"), F.max("set_key").alias("largest")).filter("smallest < largest")
-    lists = stored(entries.join(shared.select("run", "smallest"), "run"), "sketch_lists")
-    candidates = lists.select("set_key").distinct()
-    full = stored(_full_sets(texts, sets.select("row", "set_key").join(candidates, "set_key")), "shingle_sets")
-    sketches = sets.select("set_key", "sketch")
-
-    to_smallest = lists.filter("set_key != smallest").select(F.col("smallest").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = stored(_linked(stored(_promising(to_smallest, sketches), "sketch_pairs"), full), "sketch_links")
-    groups = stored(connected_components(links).withColumnRenamed("node", "set_key"), "sketch_groups")
-
-    grouped = lists.join(groups, "set_key", "left").select("run", "set_key", F.coalesce("component", "set_key").alias("component"))
-    divided = grouped.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("run")
-    open_lists = stored(grouped.join(divided, "run"), "divided_lists")
-    others = open_lists.select("run", F.col("set_key").alias("b"), F.col("component").alias("component_b"))
-    apart = open_lists.withColumnRenamed("set_key", "a").join(others, "run").filter("a < b and component != component_b").select("a", "b").distinct()
-    more = stored(_linked(stored(_promising(apart.join(to_smallest, ["a", "b"], "left_anti"), sketches), "sketch_pairs"), full), "sketch_links")
+    shared = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = stored(entries.join(shared, "run"), "sketch_lists")
+    central = stored(lists.groupBy("set_key").agg(F.sum("n").alias("shared")), "shared_runs")
+    full = stored(_full_sets(texts, sets.select("row", "set_key").join(central, "set_key")), "shingle_sets")
+
+    centres = lists.join(central, "set_key").groupBy("run").agg(F.max(F.struct("shared", "set_key")).alias("centre"))
+    to_centre = lists.join(centres, "run").select(F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).filter("a != b").distinct()
+    links = stored(_linked(stored(_promising(to_centre, sets.select("set_key", "sketch")), "sketch_pairs"), full), "sketch_links")
+    found = connected_components(links).withColumnRenamed("node", "set_key")
+
+    # Components that still meet in a list form groups.
+    component = F.coalesce("component", "set_key").alias("component")
+    grouped = stored(lists.join(found, "set_key", "left").select("run", "set_key", component), "sketch_lists")
+    divided = grouped.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_lists = stored(grouped.join(divided.select("run", "low"), "run"), "divided_lists")
+    groups = connected_components(open_lists.select("component", "low").distinct()).toDF("component", "group")
+    members = open_lists.select("set_key", "component").distinct().join(groups, "component", "left")
+    members = members.select("set_key", "component", F.coalesce("group", "component").alias("group"))
+    more = stored(_connected_in_blocks(members, full), "sketch_links")
 
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
     labelled = sets.select("set_key", "first_id").join(components, "set_key", "left").select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cohortlens.llm.sketch_duplicates import estimated_similarity, sketch_duplicates
+from cohortlens.llm.sketch_duplicates import RETAINED, estimated_similarity, sketch_duplicates
 from tests.llm.conftest import prose
 
 
@@ -67,5 +67,5 @@ def test_estimates_are_close():
     rng = np.random.default_rng(1)
     for size in (50, 400, 5000):
         whole = rng.integers(0, 1 << 63, size, np.uint64)
-        a, b = np.sort(whole[: size * 9 // 10])[:128], np.sort(whole[size // 10 :])[:128]
+        a, b = np.sort(whole[: size * 9 // 10])[:RETAINED], np.sort(whole[size // 10 :])[:RETAINED]
         assert abs(estimated_similarity(a, b) - 0.8) < 0.15
