@@ -6,6 +6,10 @@ appends one ledger row per file (loaded, or skipped as a copy of an earlier file
 readers take only parts whose batch the ledger names, so a batch cut short is never seen and its files are taken
 again on restart under a new id. Nothing is overwritten or deleted.
 
+A file may land in pieces. The ledger holds how many of its lines were there, so a file that has grown is taken again:
+its new lines are added, and whether it is a copy is decided anew from all of its lines. The newest ledger row of a
+file counts.
+
 Copies are recognised against the fingerprints kept in the ledger, and confirmed line by line against the
 original's lines in the feed, so only the new batch's files are fingerprinted on each run.
 """
@@ -69,22 +73,40 @@ class FeedIngest:
         """One row per file already taken: its status, fingerprint and the batch (`part`) that took it."""
         return self.ledger.read_all(LEDGER_SCHEMA)
 
+    def file_states(self) -> DataFrame:
+        """The newest ledger row of each file."""
+        newest = self.ledger_rows().groupBy("file_name").agg(F.max_by(F.struct(*LEDGER_SCHEMA.fieldNames()), "part").alias("state"))
+        return newest.select("state.*")
+
     def committed_batches(self) -> DataFrame:
         return self.ledger_rows().select("part").distinct()
 
     def stored_rows(self) -> DataFrame:
         """The stored raw table: loaded rows of committed batches, with file and line lineage."""
-        return self.raw.read_parts(self.committed_batches(), RAW_FEED_SCHEMA).select(*RAW_FEED_SCHEMA.fieldNames())
+        return self._stored(self.raw, RAW_FEED_SCHEMA)
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine.read_parts(self.committed_batches(), QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
+        return self._stored(self.quarantine, QUARANTINE_SCHEMA)
+
+    def _stored(self, table: PartTable, schema: T.StructType) -> DataFrame:
+        # A file loaded in part can turn out to be a copy once it is complete.
+        copies = self.file_states().filter(F.col("status") == COPY).select("file_name")
+        return table.read_parts(self.committed_batches(), schema).join(copies, "file_name", "left_anti").select(*schema.fieldNames())
 
     # Writing ----------------------------------------------------------------------------------------------------
 
     def pending_files(self, feed: DataFrame) -> DataFrame:
-        """Files of the feed not yet in the ledger, with their arrival time."""
-        files = feed.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        return files.join(self.ledger_rows().select("file_name"), "file_name", "left_anti")
+        """Files of the feed that are new or have more lines than before, with their arrival time.
+
+        When a file has grown, those that were copies of it are taken again as well.
+        """
+        files = feed.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_now"))
+        states = self.file_states().select("file_name", "status", "first_file_name", "n_lines")
+        known = files.join(states, "file_name", "left")
+        changed = known.filter(~F.col("n_now").eqNullSafe(F.col("n_lines")))
+        grown = changed.filter("n_lines is not null").select(F.col("file_name").alias("first_file_name"))
+        unsure = known.filter(F.col("status") == COPY).join(grown, "first_file_name", "left_semi")
+        return changed.select("file_name", "arrived_at").unionByName(unsure.select("file_name", "arrived_at")).distinct()
 
     def next_batch(self, feed: DataFrame, files_per_batch: int) -> list[str]:
         """Names of the next files in arrival order; at most files_per_batch, so bounded on the driver."""
@@ -103,13 +125,14 @@ class FeedIngest:
         prints = file_fingerprints(lines)
 
         # Candidates: earlier loaded files and earlier files of this batch with the same fingerprint.
-        known = self.ledger_rows().filter(F.col("status") == LOADED).select("file_name", "arrived_at", "n_lines", "fp1", "fp2")
+        states = self.file_states()
+        known = states.filter((F.col("status") == LOADED) & ~F.col("file_name").isin(names)).select("file_name", "arrived_at", "n_lines", "fp1", "fp2")
         pool = known.withColumn("new", F.lit(False)).unionByName(prints.withColumn("new", F.lit(True)))
         in_set = Window.partitionBy("n_lines", "fp1", "fp2").orderBy("arrived_at", "file_name")
         ranked = pool.withColumn("rank", F.row_number().over(in_set)).withColumn("first_file_name", F.first("file_name").over(in_set))
         candidates = ranked.filter(F.col("new") & (F.col("rank") > 1)).select("file_name", "first_file_name", "n_lines")
         originals = candidates.select(F.col("first_file_name").alias("file_name")).distinct()
-        compare_lines = decoded_lines(history.join(F.broadcast(originals), "file_name", "left_semi")).select("file_name", "line_no", "text")
+        compare_lines = decoded_lines(history.join(originals, "file_name", "left_semi")).select("file_name", "line_no", "text")
         compare_lines = compare_lines.unionByName(lines.select("file_name", "line_no", "text").join(candidates.select("file_name"), "file_name", "left_semi"))
         copies = confirm_copies(candidates, compare_lines)
 
@@ -128,7 +151,7 @@ class FeedIngest:
         status = self.spark.read.schema(LEDGER_SCHEMA).parquet(staged)
 
         loaded_feed = batch_feed.join(status.filter(F.col("status") == LOADED).select("file_name"), "file_name", "left_semi")
-        parsed = parsed_lines(loaded_feed)
+        parsed = parsed_lines(self._without_taken_lines(loaded_feed, names))
         self.raw.write_part(parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *RAW_COLUMNS), batch)
         self.quarantine.write_part(
             parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.col("text").alias("line")), batch
@@ -136,6 +159,14 @@ class FeedIngest:
         self.ledger.write_part(status.coalesce(1), batch)
         return batch
 
+    def _without_taken_lines(self, feed: DataFrame, names: list[str]) -> DataFrame:
+        """The lines that no committed batch holds yet; only files taken before have any."""
+        parts = self.ledger_rows().filter(F.col("file_name").isin(names)).select("part").distinct()
+        if parts.isEmpty():
+            return feed
+        taken = [t.read_parts(parts, s).select("file_name", "line_no") for t, s in ((self.raw, RAW_FEED_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))]
+        return feed.join(taken[0].unionByName(taken[1]), ["file_name", "line_no"], "left_anti")
+
     def run(self, feed: DataFrame, files_per_batch: int = 50, max_batches: int | None = None) -> DataFrame:
         """Take pending files batch by batch until none is left (or max_batches were taken); return the stored rows."""
         done = 0
@@ -169,11 +200,11 @@ def merge_surplus(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def merge_feed_into_lines(spark: SparkSession, target: DataFrame, source: DataFrame, table_dir: str) -> DataFrame:
-    """Merge source rows into the line table: target plus the surplus rows, which are stored at table_dir.
+    """Merge source rows into the line table and store the merged table at table_dir, in one commit.
 
     Each distinct row ends up max(target count, source count) times: lines already present are not added again, new
-    lines are, and the target's own repeated rows stay. The target is read as it is now on every run and is never
-    copied, so later changes to it show, and a second merge of the same source stores the same surplus.
+    lines are, and the target's own repeated rows stay. The target is read as it is now on every run, so later changes
+    to it show, and a second merge of the same source stores the same rows.
     """
-    surplus = StoredTable(spark, table_dir).write(merge_surplus(target, source), note="merge")
-    return target.select(*RAW_COLUMNS).unionByName(surplus)
+    merged = target.select(*RAW_COLUMNS).unionByName(merge_surplus(target, source))
+    return StoredTable(spark, table_dir).write(merged, note="merge")

@@ -174,7 +174,7 @@ class PartTable:
         if not self.exists():
             return self.spark.createDataFrame([], full).drop("part")
         data = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        return data.join(F.broadcast(parts.select("part").distinct()), "part", "left_semi").drop("part")
+        return data.join(parts.select("part").distinct(), "part", "left_semi").drop("part")
 
     def read_all(self, schema: T.StructType) -> DataFrame:
         """Every part, with its `part` column; for ledgers, whose every part is committed by being written."""

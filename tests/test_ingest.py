@@ -3,7 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql.functions import monotonically_increasing_id
+from pyspark.sql.functions import concat, expr, lit, monotonically_increasing_id
 
 from cohortlens.config import RAW_COLUMNS
 from cohortlens.operators.cleaning import product_sales, valid_sales
@@ -34,6 +34,27 @@ def test_append_resumes_after_a_stop_and_loads_each_file_once(spark, tmp_path):
     assert taken == 0
 
 
+def test_files_that_land_in_pieces_are_loaded_whole(spark, tmp_path):
+    path = data_dir("sf0.001")
+    feed, lines = read_invoice_feed(spark, path), read_invoice_lines(spark, path)
+    # Every file is delivered again under another name, a day later.
+    again = feed.withColumns({"file_name": concat(lit("again_"), "file_name"), "arrived_at": expr("arrived_at + interval 1 day")})
+    feed = feed.unionByName(again)
+    copies = duplicate_feed_files(feed)
+    expected = load_invoice_csv(feed).join(copies.select("file_name"), "file_name", "left_anti")
+    assert copies.count() == again.select("file_name").distinct().count() > 0
+    ingest = FeedIngest(spark, str(tmp_path / "ingest"))
+    # First the beginnings of all files, then half of them whole, then everything; copies begin alike as well.
+    pieces = [feed.filter("line_no <= 10"), feed.filter("line_no <= 10 or crc32(file_name) % 2 = 0"), feed]
+    sizes = [ingest.run(piece, files_per_batch=7).count() for piece in pieces]
+    assert sizes[0] < sizes[1] < sizes[2]
+    assert rows(ingest.stored_rows()) == rows(expected)
+    for piece in (pieces[0], feed):
+        cells = incremental_cohort_refresh(spark, lines, piece, str(tmp_path / "cells"), files_per_batch=50)
+    everything = lines.unionByName(expected.select(*RAW_COLUMNS))
+    assert rows(cells) == rows(cohort_cells(product_sales(valid_sales(everything), "2011-12-01")))
+
+
 def test_merge_keeps_the_larger_multiplicity(spark, tmp_path):
     # Invented rows: 'a' twice in the target and three times in the source, 'b' only in the target, 'c' only in
     # the source, and a row with NULLs on both sides.
