@@ -38,6 +38,8 @@ _SIGNED = 1 << 63
 
 # Contexts compared at a time, apart from the rest of the last group.
 _COMPARED = 5_000
+# Anchors or contexts that a task holds before it hands them on.
+_HELD = 20_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -72,10 +74,22 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(documents: DataFrame) -> DataFrame:
+    names = ["gram", "context", "row", "at", "before", "after"]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, places, firsts, ends, grams, contexts = found = [], [], [], [], [], []
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array(grams, pa.int64()), pa.array(contexts, pa.int64())]
+            columns += [pa.array(np.concatenate(rows)), pa.array(np.concatenate(places), pa.int64())]
+            columns += [pa.array(np.concatenate(x).astype(np.int16)) for x in (firsts, ends)]
+            for part in found:
+                part.clear()
+            return pa.RecordBatch.from_arrays(columns, names)
+
         for batch in batches:
-            rows, places, firsts, ends, grams, contexts = [], [], [], [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = value.as_py()
                 own, first, last = anchors(text)
                 end = last + PASSAGE
                 view = memoryview(text)
@@ -86,11 +100,10 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
                 firsts.append(own - first)
                 ends.append(end - own)
                 rows.append(np.full(len(own), row, np.int64))
-            if grams:
-                columns = [pa.array(grams, pa.int64()), pa.array(contexts, pa.int64())]
-                columns += [pa.array(np.concatenate(rows)), pa.array(np.concatenate(places), pa.int64())]
-                columns += [pa.array(np.concatenate(x).astype(np.int16)) for x in (firsts, ends)]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "context", "row", "at", "before", "after"])
+                if len(grams) >= _HELD:
+                    yield taken()
+        if grams:
+            yield taken()
 
     return documents.mapInArrow(find, "gram long, context long, row long, at long, before short, after short")
 
@@ -202,18 +215,24 @@ def _context_texts(needed: DataFrame, packed: DataFrame) -> DataFrame:
     wanted = needed.groupBy("row").agg(F.collect_list(F.struct("gram", "at", "before", "after")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack, out = zstandard.ZstdDecompressor().decompress, []
+
+        def taken() -> pa.RecordBatch:
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            arrays = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+            out.clear()
+            return pa.RecordBatch.from_arrays(arrays, ["gram", "row", "at", "before", "text"])
+
         for batch in batches:
-            out = []
-            for row, packed_text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                text = unpack(packed_text)
-                for place in places:
+            for row, packed_text, places in zip(*batch.columns, strict=True):
+                text = unpack(packed_text.as_py())
+                for place in places.as_py():
                     at, before = place["at"], place["before"]
-                    out.append((place["gram"], row, at, before, text[at - before : at + place["after"]]))
-            if out:
-                kinds = [pa.int64()] * 4 + [pa.binary()]
-                arrays = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["gram", "row", "at", "before", "text"])
+                    out.append((place["gram"], row.as_py(), at, before, text[at - before : at + place["after"]]))
+                if len(out) >= _HELD:
+                    yield taken()
+        if out:
+            yield taken()
 
     return packed.join(wanted, "row").select("row", "packed", "wanted").mapInArrow(
         cut, "gram long, row long, at long, before long, text binary"
