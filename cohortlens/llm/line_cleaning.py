@@ -20,7 +20,7 @@ WINDOW = 5
 # A short line counts as prose only if it ends with one of these, apart from closing quotes and brackets.
 ENDS_A_SENTENCE = r"""[.!?…:;。！？]['"”’»)\]]*\s*$"""
 # Ten or more words: running text, even if its last sentence is cut off.
-RUNNING_TEXT = r"(?:\S+\s+){9}\S"
+RUNNING_TEXT = r"\A\s*+(?:\S++\s++){9}\S"
 # One boilerplate phrase condemns a line of up to so many characters.
 SHORT_LINE = 200
 # A longer line is boilerplate if it has a phrase for every so many words; prose may mention a privacy policy once.

@@ -26,7 +26,7 @@ ALIKE = 70
 MANY_DOCUMENTS = 20
 
 # Fields that are variable wherever they stand: words with a digit.
-_VARIABLE = r"[^\s\d]*+\d\S*+"
+_VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
 # White space other than single spaces.
 _UNEVEN_SPACE = r"[ \t\x0B\f\r]{2,}+|[\t\x0B\f\r]"
 # Most lines have neither, and are their own general form.

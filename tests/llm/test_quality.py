@@ -1,12 +1,13 @@
 """Line cleaning, licence scan and toxicity."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.llm import licence_scan, line_cleaning, toxicity
+from cohortlens.llm import licence_scan, line_cleaning, line_templates, toxicity
 from cohortlens.llm.licence_templates import APACHE
 
 
@@ -97,3 +98,12 @@ def test_toxicity_on_held_out_documents(spark, no_documents):
     assert np.mean([(r.toxicity >= 0.5) == bool(labels[r.doc_id][1]) for r in tested]) > 0.95
     assert toxicity.drop_toxic(documents, marked).columns == documents.columns
     assert toxicity.drop_toxic(no_documents, marked).count() == 0
+
+
+def test_very_long_words_take_no_long_time(spark):
+    """A word of a million letters, as in encoded images; time that grows with its square would take hours."""
+    documents = spark.createDataFrame([(1, "a" * 1_000_000 + "\nA short line of prose.")], "doc_id long, text string")
+    start = time.monotonic()
+    assert line_cleaning.clean_lines(documents).first().n_words == 6
+    assert line_templates.drop_recurring_lines(documents).first().n_dropped == 0
+    assert time.monotonic() - start < 60
