@@ -108,21 +108,21 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, "gram long, context long, row long, at long, before short, after short")
 
 
-def _common_with_neighbours(symbols: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
-    """For each start, how many symbols its suffix shares with the most similar other suffix, up to `most`."""
+def _common_with_neighbours(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each start, how many symbols its suffix shares with the most similar suffix of another start."""
     order = suffix_array(symbols)
     is_start = np.zeros(len(symbols), bool)
     is_start[starts] = True
     pairs = np.flatnonzero(is_start[order[:-1]] & is_start[order[1:]])
     left, right = order[pairs], order[pairs + 1]
     common = np.zeros(len(symbols), np.int64)
-    alike = np.arange(len(pairs))
-    padded = np.concatenate([symbols, np.zeros(most, symbols.dtype)])
-    for n in range(most + 1):
-        same = padded[left + n] == padded[right + n] if n < most else np.zeros(len(left), bool)
-        common[left[~same]] = np.maximum(common[left[~same]], n)
-        common[right[~same]] = np.maximum(common[right[~same]], n)
+    n = 0
+    while len(left):
+        same = symbols[left + n] == symbols[right + n]
+        common[left] = np.maximum(common[left], n)
+        common[right] = np.maximum(common[right], n)
         left, right = left[same], right[same]
+        n += 1
     return common[starts]
 
 
@@ -132,52 +132,82 @@ def _n_shared(a: bytes, b: bytes) -> int:
     return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
 
 
-def _reaches(sides: list[bytes]) -> tuple[int, list[int]]:
-    """How many bytes all sides share at their beginning, and each one with the side most like it."""
+def _branches(sides: list[bytes]) -> tuple[list[int], list[int], list[int]]:
+    """Where the sides part from each other, as a tree: the depth and parent of each branch, and each side's deepest.
+
+    A branch stands for the bytes that two or more sides share at their beginning. The root, which is its own parent,
+    holds what all of them share.
+    """
     order = sorted(range(len(sides)), key=sides.__getitem__)
     shared = [_n_shared(sides[a], sides[b]) for a, b in pairwise(order)]
-    reach = [0] * len(sides)
-    for i, before, after in zip(order, [0, *shared], [*shared, 0], strict=True):
-        reach[i] = max(before, after)
-    return min(shared, default=0), reach
+    depths, parents, deepest = [min(shared, default=0)], [0], [0] * len(sides)
+    path = [0]
+    for side, depth in zip(order, shared, strict=False):
+        before, last = path[-1], -1
+        while depths[path[-1]] > depth:
+            last = path.pop()
+        if depths[path[-1]] < depth:
+            depths.append(depth)
+            parents.append(path[-1])
+            path.append(len(depths) - 1)
+            if last >= 0:
+                parents[last] = path[-1]
+        deepest[side] = before if depths[before] >= depth else path[-1]
+    deepest[order[-1]] = path[-1]
+    return depths, parents, deepest
 
 
 def _repeated_starts(groups: list[int], before: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which contexts hold a passage that another context of their group holds as well; groups stand together.
 
     Returns their numbers and the first and last start of such a passage, counted from _BEFORE bytes before the anchor.
-    What all contexts of a group share around the anchor is written as one symbol, the group's core. Bytes that no other
-    context of the group shares up to the anchor cannot lie in a repeated passage and are left out.
+    Contexts of a group can only differ from each other where their two sides branch, so the bytes between two branches
+    are one symbol of the suffix array, and so is what all of them share around the anchor, the group's core. Bytes that
+    no other context shares up to the anchor cannot lie in a repeated passage and are left out.
     """
-    parts, n_left, n_right, core_left, core_right, core = [], [], [], [], [], []
-    for number, (_, members) in enumerate(groupby(range(len(texts)), groups.__getitem__)):
+    # Per symbol: bytes shared before the anchor (up to the core), and beyond it (from the core on).
+    symbols, ahead, beyond, context = [], [], [], []
+    n_symbols = 1
+    for _, members in groupby(range(len(texts)), groups.__getitem__):
         own = list(members)
-        lefts = [texts[i][: before[i]][::-1] for i in own]
-        rights = [texts[i][before[i] + GRAM :] for i in own]
-        (shared_left, reach_left), (shared_right, reach_right) = _reaches(lefts), _reaches(rights)
-        for left, right, to_left, to_right in zip(lefts, rights, reach_left, reach_right, strict=True):
-            parts += [left[shared_left:to_left][::-1], b"\0", right[shared_right:to_right], b"\0"]
-            n_left.append(to_left - shared_left)
-            n_right.append(to_right - shared_right)
-        core_left += [shared_left] * len(own)
-        core_right += [shared_right] * len(own)
-        core += [number] * len(own)
-    n_left, n_right, core_left, core_right = map(np.array, (n_left, n_right, core_left, core_right))
-    symbols = np.append(np.frombuffer(b"".join(parts), np.uint8).astype(np.int64) + 2, 0)
-    ends = np.cumsum(n_left + n_right + 2) - 1
-    cores = ends - n_right - 1
-    symbols[ends] = 1
-    symbols[cores] = np.array(core) + 258
-
-    # Every start up to the core, with the bytes of the passage that lie before the anchor.
-    context = np.repeat(np.arange(len(texts)), n_left + 1)
-    to_core = np.repeat(np.cumsum(n_left + 1) - 1, n_left + 1) - np.arange(len(context))
-    common = _common_with_neighbours(symbols, cores[context] - to_core, _BEFORE * 2 + 2)
-    ahead = core_left[context] + to_core
-    beyond = core_right[context] + np.minimum(common - to_core - 1, n_right[context])
-    found = (common > to_core) & (ahead + beyond >= _BEFORE)
-    # A passage that starts inside the core may start as late as what is shared beyond it allows.
-    latest = np.where(to_core == 0, np.maximum(0, _BEFORE - beyond), ahead)
+        left_depths, left_parents, left_ends = _branches([texts[i][: before[i]][::-1] for i in own])
+        right_depths, right_parents, right_ends = _branches([texts[i][before[i] + GRAM :] for i in own])
+        first_right = n_symbols + len(left_depths)
+        for i, left, right in zip(own, left_ends, right_ends, strict=True):
+            at = len(symbols)
+            while left:
+                symbols.append(n_symbols + left)
+                ahead.append(left_depths[left])
+                beyond.append(-1)
+                left = left_parents[left]
+            symbols.append(n_symbols)
+            ahead.append(left_depths[0])
+            beyond.append(right_depths[0])
+            nodes = []
+            while right:
+                nodes.append(right)
+                right = right_parents[right]
+            for node in reversed(nodes):
+                symbols.append(first_right + node)
+                ahead.append(-1)
+                beyond.append(right_depths[node])
+            # A symbol of its own ends each context.
+            symbols.append(-i)
+            ahead.append(-1)
+            beyond.append(-1)
+            context += [i] * (len(symbols) - at)
+        n_symbols = first_right + len(right_depths)
+    symbols.append(-len(texts))
+    symbols, ahead, beyond, context = map(np.array, (symbols, ahead, beyond, context))
+
+    # Every start up to the core, with what follows it in another context too.
+    starts = np.flatnonzero(ahead >= 0)
+    context, ahead = context[starts], ahead[starts]
+    common = _common_with_neighbours(symbols + len(texts), starts)
+    beyond = np.where(common > 0, beyond[starts + common - 1], -1)
+    found = (beyond >= 0) & (ahead + beyond >= _BEFORE)
+    # A passage may start as late as what is shared beyond the anchor allows.
+    latest = np.maximum(0, _BEFORE - beyond)
     first, last = np.full(len(texts), PASSAGE), np.full(len(texts), -1)
     np.minimum.at(first, context[found], _BEFORE - ahead[found])
     np.maximum.at(last, context[found], _BEFORE - latest[found])
