@@ -62,14 +62,15 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edge = np.zeros(_CHOICES - 1, np.uint32)
     around = np.concatenate([edge, lowest, edge])  # the lowest hash seen from each start, _BEFORE places further on
     chosen = np.flatnonzero(order == _sliding(np.maximum, around, _CHOICES))
-    first, last = np.empty_like(chosen), np.empty_like(chosen)
-    for at in range(0, len(chosen), 10_000):
-        own = chosen[at : at + 10_000]
-        chooses = np.lib.stride_tricks.sliding_window_view(around, _CHOICES)[own] == order[own, None]
-        starts = np.arange(-_BEFORE, 1) + own[:, None]
-        chooses &= (starts >= 0) & (starts < len(lowest))
-        first[at : at + 10_000] = own - _BEFORE + chooses.argmax(axis=1)
-        last[at : at + 10_000] = own - chooses[:, ::-1].argmax(axis=1)
+    # The passages that choose an anchor start next to each other, within one run of starts with the same lowest hash.
+    runs = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))
+    run = np.searchsorted(runs, chosen, "right") - 1
+    pending = np.arange(len(chosen))
+    while len(pending):
+        pending = pending[lowest[runs[run[pending]]] != order[chosen[pending]]]
+        run[pending] -= 1
+    first = np.maximum(runs[run], chosen - _BEFORE)
+    last = np.minimum(np.append(runs[1:], len(lowest))[run] - 1, chosen)
     return chosen, first, last
 
 
