@@ -3,7 +3,9 @@
 The automaton recognises every run of words of every template. A document is streamed through it word by word; the
 automaton's state always stands for the longest run ending there that some template contains. Where a run cannot
 grow it is a match, known with its template and place. Matches that follow each other in both the document and the
-template are chained into a span, and a template counts as found when a span covers enough of its words.
+template are chained into a span, and a template counts as found when a span covers enough of its words. Some licences
+differ in a word or two only: a span must cover all such words of its template, and may neither skip one that belongs to
+other licences nor break off at it.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.licence_templates import TEMPLATES
+from cohortlens.llm.licence_templates import TELLING_WORDS, TEMPLATES
 
 # Phrases that mark a licence wherever their words stand next to each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -46,6 +48,7 @@ class TemplateAutomaton:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
         self.labels = [label for label, _ in templates]
         words = [words_of(text) for _, text in templates]
+        telling = frozenset(words_of(TELLING_WORDS))
         self.lengths = [len(w) for w in words]
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -57,6 +60,11 @@ class TemplateAutomaton:
             for at, word in enumerate(own):
                 last = self._extend(last, self.vocabulary.setdefault(word, len(self.vocabulary) + 1))
                 self.ends[last].add((template, at))
+        self.templates = [[self.vocabulary[word] for word in own] for own in words]
+        self.required = [frozenset(self.vocabulary[word] for word in telling.intersection(own)) for own in words]
+        # Numbers also count the items of lists, so only letters speak for another licence.
+        named = {word for word in telling.intersection(self.vocabulary) if not word.isdigit()}
+        self.foreign = [frozenset(self.vocabulary[word] for word in named.difference(own)) for own in words]
         for state in sorted(range(1, len(self.length)), key=self.length.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
 
@@ -115,18 +123,31 @@ class TemplateAutomaton:
             for at, length, state in self.matches(words[start:end].tolist()):
                 for template, place in self.ends[state]:
                     found[template].append((start + at - length + 1, place - length + 1, length))
-        return {template: self._longest_chain(own) / self.lengths[template] for template, own in found.items()}
+        return {template: self._longest_chain(template, own, words) / self.lengths[template] for template, own in found.items()}
 
-    @staticmethod
-    def _longest_chain(matches: list[tuple[int, int, int]]) -> int:
-        """Most template words covered by matches that follow each other closely in document and template."""
+    def _longest_chain(self, template: int, matches: list[tuple[int, int, int]], words: np.ndarray) -> int:
+        """Most template words covered by matches that follow each other closely in document and template.
+
+        Only chains with all words that the template requires count, and none passes a word of another licence.
+        """
+        own, required, foreign = self.templates[template], self.required[template], self.foreign[template]
+        is_foreign = lambda start, end: not foreign.isdisjoint(words[start:end].tolist())
         best, recent = 0, []
         for start, place, length in sorted(matches):
+            end, place_end = start + length, place + length
+            if place and start and is_foreign(start - 1, start):
+                continue
             recent = [x for x in recent if start - x[0] <= WIDEST_GAP]
-            before = (c - max(0, p - place) for e, p, c in recent if e <= start + length and -length < place - p <= WIDEST_GAP)
-            covered = length + max(before, default=0)
-            recent.append((start + length, place + length, covered))
-            best = max(best, covered)
+            before = [
+                (len(told), c - max(0, p - place), told)
+                for e, p, c, told in recent
+                if e <= end and -length < place - p <= WIDEST_GAP and not is_foreign(e, start)
+            ]
+            _, covered, told = max(before, key=lambda x: x[:2], default=(0, 0, frozenset()))
+            covered, told = covered + length, told | required.intersection(own[place:place_end])
+            recent.append((end, place_end, covered, told))
+            if told == required and not (place_end < len(own) and is_foreign(end, end + 1)):
+                best = max(best, covered)
         return best
 
 
@@ -141,7 +162,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     Returns one row per input row: doc_id, n_words, n_base (places where a phrase of PHRASES stands), first_word and
     last_word (smallest and largest start of such a place, in words from 0; missing without one), base_labels
     (their labels), labels (with those of the templates found), score (largest share of a phrase or template covered
-    by one span, 0 to 1). Labels are distinct, sorted and joined by commas; empty without any. A missing or empty text has
+    by one span that holds the words telling its licence from others, 0 to 1). Labels are distinct, sorted and joined by commas; empty without any. A missing or empty text has
     no words. Rows are scanned one by one, so repeated rows give repeated results.
     """
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.llm import licence_scan, line_cleaning, line_templates, toxicity
+from cohortlens.llm import licence_templates as templates
 from cohortlens.llm.licence_templates import APACHE
 
 
@@ -64,6 +65,38 @@ def test_licence_scan(corpus, corpus_rows, spark, no_documents):
     assert licence_scan.scan_licences(no_documents).count() == 0
 
 
+def test_licences_that_differ_by_a_word_keep_their_own_labels(spark):
+    """Notices as found in the wild, some worded otherwise than the templates; base phrases add gpl where they stand."""
+    by = "This work is licensed under a Creative Commons "
+    want = {
+        by + "Attribution 4.0 International License.": "cc-by",
+        by + "Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa",
+        by + "Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        by + "Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        by + "Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        by + "Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        by + "licence of some kind.": "",
+        "Released as Creative Commons Zero v1.0 Universal.": "cc0",
+        "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication": "cc0",
+        "Licensed under the Apache License, Version 1.1.": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0 or the MIT License.": "apache-2.0",
+        templates.GPL: "gpl",
+        templates.GPL.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1"): "gpl,lgpl",
+        templates.GPL.replace("GNU General", "GNU Affero General"): "agpl,gpl",
+        "1. " + templates.BSD.replace("Redistributions in", "2. Redistributions in"): "bsd",
+        "This program is made available under the terms of the Eclipse Public License 2.0 at": "epl-2.0",
+        "The materials are made available under the terms of the Eclipse Public License v1.0 which": "epl-1.0",
+        templates.ISC: "isc",
+        templates.ISC.split(", provided")[0]: "",
+        templates.ZLIB: "zlib",
+        templates.UNLICENSE: "unlicense",
+        templates.MIT: "mit",
+        templates.MPL: "mpl-2.0",
+    }
+    found = licence_scan.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(want.values())
+
+
 def test_automaton_matches_equal_brute_force():
     automaton = licence_scan.TemplateAutomaton((("a", "a b c a b d a b c e"), ("b", "c a b c a b d")))
     templates = ["abcabdabce", "cabcabd"]
