@@ -21,9 +21,7 @@ WINDOW = 5
 ENDS_A_SENTENCE = r"""[.!?…:;。！？]['"”’»)\]]*\s*$"""
 # Ten or more words: running text, even if its last sentence is cut off.
 RUNNING_TEXT = r"\A\s*+(?:\S++\s++){9}\S"
-# One boilerplate phrase condemns a line of up to so many characters.
-SHORT_LINE = 200
-# A longer line is boilerplate if it has a phrase for every so many words; prose may mention a privacy policy once.
+# A line is boilerplate if it has a phrase for every so many words; a long one may mention a privacy policy once.
 WORDS_PER_PHRASE = 40
 # Two or more menu separators.
 NAVIGATION = r"[|›»•·→][^|›»•·→]*+[|›»•·→]"
@@ -40,7 +38,7 @@ MOST_LOST = 50
 def line_passes(line: Column) -> Column:
     """True for a line to keep: it reads like a sentence and is neither a menu, boilerplate nor mostly symbols."""
     n_phrases, n_words = F.regexp_count(line, F.lit(BOILERPLATE)), F.regexp_count(line, F.lit(r"\S++"))
-    is_boilerplate = line.rlike(BOILERPLATE) & ((F.char_length(line) <= SHORT_LINE) | (n_phrases * WORDS_PER_PHRASE >= n_words))
+    is_boilerplate = line.rlike(BOILERPLATE) & (n_phrases * WORDS_PER_PHRASE >= n_words)
     return (
         (line.rlike(RUNNING_TEXT) | line.rlike(ENDS_A_SENTENCE))
         & ~line.rlike(NAVIGATION)
