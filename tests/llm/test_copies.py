@@ -113,3 +113,14 @@ def test_templates_of_one_leaf_do_not_hide_each_other(spark):
     documents = spark.createDataFrame(list(enumerate(texts + ordinary)), "doc_id long, text string")
     found = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents).collect()}
     assert [found[i] for i in range(len(found))] == [1] * len(texts) + [0] * len(ordinary)
+
+
+def test_numbers_brackets_and_short_lines_are_no_templates(spark):
+    """Tables and code made up for the test recur in 25 documents; long sentences are boilerplate in fewer than short ones."""
+    long = "Visitors are kindly asked to leave their coats and bags at the desk beside the entrance and to keep " * 3
+    short = "Please ask at the desk"
+    rows = [(i, f"{i}.5 3.25 {i * 7}\n}}\n| {i} | word{chr(97 + i)} | {i} |\nYes.") for i in range(25)]
+    rows += [(100 + i, f"{long}{chr(97 + i)}\n{short}") for i in range(6)]
+    found = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i].kept_text == text for i, text in rows[:25])
+    assert all(found[i].kept_text == short for i, _ in rows[25:])

@@ -47,10 +47,10 @@ def test_long_boilerplate_is_told_from_prose_by_its_phrases(spark):
     prose = "The captain wrote a long letter about the harbour and its bridges in winter. " * 5
     mention = prose + "The council had asked for a privacy policy."
     short = "The council had asked for a privacy policy."
-    spaced = short.replace(" ", " " * 40)  # as many words as the line above, in over 200 characters
-    lines = spark.createDataFrame([(notice,), (mention,), (prose,), (short,), (spaced,)], "line string")
+    wide = short.replace("council", "c" * 300)  # as many words, but far more characters
+    lines = spark.createDataFrame([(notice,), (mention,), (prose,), (short,), (wide,)], "line string")
     found = [r[0] for r in lines.select(line_cleaning.line_passes(F.col("line"))).collect()]
-    assert found == [False, True, True, False, True]
+    assert found == [False, True, True, False, False]
 
 
 def test_licence_scan(corpus, corpus_rows, spark, no_documents):
