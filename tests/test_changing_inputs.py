@@ -69,7 +69,7 @@ def test_large_customer_is_dealt_over_several_tasks(spark):
     try:
         lines = spark.range(4000).select(F.lit("one").alias("customer_id"), F.col("id").cast("string").alias("invoice_no"))
         firsts = lines.groupBy("customer_id").agg(F.min("invoice_no").alias("first"))
-        joined = join_spread(lines, firsts, "customer_id", ("invoice_no",))
+        joined = join_spread(lines, firsts, "customer_id", ("invoice_no",), lines_per_share=100)
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in per_task) == 4000 and len(per_task) >= 6
     finally:

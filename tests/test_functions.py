@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import parse_invoice_ts
 from cohortlens.functions.exact import money_ratio, percent, round_div
+from cohortlens.functions.spread import join_spread, large_keys
 
 
 def test_percent_rounds_half_away_from_zero_exactly(spark):
@@ -53,3 +54,15 @@ def test_wall_clock_is_kept_in_a_daylight_saving_gap(spark):
         assert df.select(parse_invoice_ts(F.col("t")).alias("ts")).first().ts == dt.datetime(2011, 3, 27, 1, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lines_of_large_keys_are_dealt_by_their_number(spark):
+    """Customer 1 has 50 lines, customer 2 has 12, the others one each; a line without customer joins nothing."""
+    customers = [1] * 50 + [2] * 12 + list(range(3, 20)) + [None]
+    lines = spark.createDataFrame(list(enumerate(customers)), "line long, customer long")
+    large = {r.customer: r["__n_shares"] for r in large_keys(lines, "customer", lines_per_share=10).collect()}
+    assert large == {1: 5, 2: 2}
+    firsts = lines.groupBy("customer").agg(F.min("line").alias("first"))
+    joined = join_spread(lines, firsts, "customer", ("line",), lines_per_share=10)
+    want = [(c, i, customers.index(c)) for i, c in enumerate(customers) if c is not None]
+    assert sorted(tuple(r) for r in joined.select("customer", "line", "first").collect()) == sorted(want)
