@@ -1,9 +1,8 @@
-"""Similarity join of texts on the Jaccard similarity of their word n-grams, through a MinHash forest.
+"""Similarity join of texts on the Jaccard similarity of their word n-grams, through MinHash signatures.
 
-Texts with the same set of shingles are taken together first. Each set gets TREES signatures of up to LONGEST_PREFIX
-minimum hashes. A tree holds the signatures in sorted order, so that sets with a long common prefix stand together.
-Matched prefixes are shortened, from the full length, until the expected recall at the threshold reaches
-TARGET_RECALL; sets that share such a prefix in any tree are candidates. The shingle sets of connected candidates are
+Texts with the same set of shingles are taken together first. Each set gets TREES signatures of minimum hashes. One
+length of prefix serves all of them: the longest, up to LONGEST_PREFIX, whose expected recall at the threshold reaches
+TARGET_RECALL. Sets that share such a prefix in any signature are candidates. The shingle sets of connected candidates are
 then compared exactly, in blocks that only report how many partners each set has and which set it is connected to.
 """
 
