@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import CANCELLATION_PREFIX, CUSTOMER_ID_LENGTH, INVOICE_NO_LENGTH, PRODUCT_CODE_PATTERN, REGULAR_CODE_LENGTHS, RAW_COLUMNS
+from cohortlens.functions.digest import row_digest
 from cohortlens.functions.text import byte_len, contains_ci, starts_with_ci
 from cohortlens.operators.cleaning import nullify_blank_customers
 
@@ -30,6 +31,16 @@ def repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("total_rows")).filter(F.col("total_rows") > 1)
 
 
+def distinct_count(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """One row holding the number of distinct rows on `columns` (NULLs equal); only a digest of each row is shuffled."""
+    return single_count(df.select(row_digest(columns).alias("row")).distinct(), name)
+
+
+def repeated_group_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row holding the number of `repeated_groups`; only a digest of each row is shuffled."""
+    return single_count(repeated_groups(df.select(row_digest(keys).alias("row")), ["row"]), name)
+
+
 def single_count(df: DataFrame, name: str) -> DataFrame:
     """One row holding the number of rows of df."""
     return df.agg(F.count("*").alias(name))
@@ -98,7 +109,7 @@ VALID_DUPLICATE_KEY = ("invoice_no", "stock_code", "customer_id", "quantity")
 
 def duplicate_group_count(raw: DataFrame) -> DataFrame:
     """Number of groups (not surplus rows) repeated on invoice, code, customer, quantity and date."""
-    return single_count(repeated_groups(raw, DUPLICATE_KEY), "duplicate_groups")
+    return repeated_group_count(raw, DUPLICATE_KEY, "duplicate_groups")
 
 
 def duplicate_line_groups(valid: DataFrame) -> DataFrame:
@@ -189,7 +200,7 @@ def bad_records(raw: DataFrame) -> DataFrame:
 def clean_record_count(raw: DataFrame) -> DataFrame:
     """Distinct full rows with price > 0, quantity > 0 and a code of 5 or 6 bytes."""
     ok = (F.col("unit_price") > 0) & (F.col("quantity") > 0) & byte_len("stock_code").isin(*REGULAR_CODE_LENGTHS)
-    return single_count(raw.filter(ok).select(*RAW_COLUMNS).distinct(), "total_rows")
+    return distinct_count(raw.filter(ok), RAW_COLUMNS, "total_rows")
 
 
 # Customers ------------------------------------------------------------------------------------------------------

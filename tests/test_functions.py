@@ -6,8 +6,12 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import parse_invoice_ts
+from cohortlens.functions.digest import row_digest
 from cohortlens.functions.exact import money_ratio, percent, round_div
 from cohortlens.functions.spread import join_spread, large_keys
+from cohortlens.operators import profiling
+from cohortlens.sources.tables import read_invoice_lines
+from tests.conftest import data_dir
 
 
 def test_percent_rounds_half_away_from_zero_exactly(spark):
@@ -66,3 +70,18 @@ def test_lines_of_large_keys_are_dealt_by_their_number(spark):
     joined = join_spread(lines, firsts, "customer", ("line",), lines_per_share=10)
     want = [(c, i, customers.index(c)) for i, c in enumerate(customers) if c is not None]
     assert sorted(tuple(r) for r in joined.select("customer", "line", "first").collect()) == sorted(want)
+
+
+def test_row_digest_tells_rows_apart_as_distinct_does(spark):
+    # Made-up rows whose values run together alike.
+    rows = [("a", "b", 1), ("ab", "", 1), ("", "ab", 1), (None, "ab", 1), ("ab", None, 1), ("-", "ab", 1), ("1:a", "b", 1), ("a", "b", None), ("a", "b", 1)]
+    df = spark.createDataFrame(rows, "x string, y string, n int")
+    digests = [bytes(r[0]) for r in df.select(row_digest(df.columns)).collect()]
+    assert len(set(digests)) == len(set(rows)) and digests[0] == digests[-1]
+
+
+def test_counting_distinct_lines_shuffles_digests_only(spark):
+    raw = read_invoice_lines(spark, data_dir("sf0.001"))
+    for count in (profiling.clean_record_count(raw), profiling.duplicate_group_count(raw)):
+        plan = count._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(row#" in plan and "hashpartitioning(invoice_no" not in plan
