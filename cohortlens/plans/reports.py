@@ -127,7 +127,7 @@ def quality_measures(raw: DataFrame, valid: DataFrame, sales: DataFrame) -> Data
         _measure("valid_rows", valid),
         _measure("sales_rows", sales),
         _measure("non_product_groups", profiling.non_product_codes(valid)),
-        _measure("duplicate_line_groups", profiling.duplicate_line_groups(valid)),
+        profiling.repeated_group_count(valid, profiling.VALID_DUPLICATE_KEY, "value").select(F.lit("duplicate_line_groups").alias("measure"), "value"),
     ]
     out = parts[0]
     for p in parts[1:]:
