@@ -61,13 +61,15 @@ def unit_flow(sales: DataFrame, returns: DataFrame) -> DataFrame:
         F.struct(F.lit(None).cast("bigint").alias("end"), no_time.alias("sale_ts"), F.col("invoice_ts").alias("return_ts"), (F.col("returned") - F.col("found")).alias("n")),
     )
     pieces = found.select(*key, F.inline(ends)).filter("n > 0")
-    from_here = Window.partitionBy(*key).orderBy("end").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    before = F.lag("end", 1).over(Window.partitionBy(*key).orderBy("end"))
+    # From the far end back, so that the window only grows; one from each row to the end costs the square of their number.
+    backwards = Window.partitionBy(*key).orderBy(F.desc("end"))
+    from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.lead("end", 1).over(backwards)
     lost = F.col("end").isNull()
     return pieces.select(
         *key,
-        F.when(~lost, F.first("sale_ts", ignorenulls=True).over(from_here)).alias("sale_ts"),
-        F.when(lost, F.col("return_ts")).otherwise(F.first("return_ts", ignorenulls=True).over(from_here)).alias("return_ts"),
+        F.when(~lost, F.last("sale_ts", ignorenulls=True).over(from_here)).alias("sale_ts"),
+        F.when(lost, F.col("return_ts")).otherwise(F.last("return_ts", ignorenulls=True).over(from_here)).alias("return_ts"),
         F.when(lost, F.col("n")).otherwise(F.col("end") - F.coalesce(before, F.lit(0))).alias("units"),
     ).filter("units > 0")
 

@@ -229,3 +229,9 @@ def test_forecast_without_earlier_outcomes(spark, tmp_path):
     raw = spark.createDataFrame([line], INVOICE_LINES_SCHEMA)
     assert rows(churn_forecast_job(spark, raw, str(tmp_path / "one"))) == [("12345", 0.5, True)]
     assert churn_forecast_job(spark, raw.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_matching_returns_costs_no_square_of_the_sales(spark):
+    sales = spark.createDataFrame([("c", "1", None, 1)], "customer_id string, stock_code string, invoice_ts timestamp_ntz, quantity long")
+    plan = unit_flow(sales, sales)._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
