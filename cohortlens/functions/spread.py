@@ -31,10 +31,11 @@ def join_spread(
 
     The share of a line follows from its own columns deal_by, and the row of a large key is repeated once per share; all
     other keys have one share. A plain join on the key alone sends all lines of a key to one task, and adaptive
-    execution does not split it when the other side is an aggregate on that key.
+    execution does not split it when the other side is an aggregate on that key. Each task looks its lines up in a table of
+    its few keys, so the lines are never sorted.
     """
     large = F.broadcast(large_keys(lines, key, lines_per_share))
     n_shares = F.coalesce("__n_shares", F.lit(1))
     dealt = lines.join(large, key, "left").withColumn("__share", F.pmod(F.hash(*deal_by), n_shares)).drop("__n_shares")
     repeated = per_key.join(large, key, "left").withColumn("__share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.join(repeated.drop("__n_shares"), [key, "__share"]).drop("__share")
+    return dealt.join(repeated.drop("__n_shares").hint("shuffle_hash"), [key, "__share"]).drop("__share")

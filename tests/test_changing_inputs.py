@@ -75,3 +75,15 @@ def test_large_customer_is_dealt_over_several_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_lines_are_not_sorted_to_find_their_customer(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.range(100).select(F.lit("one").alias("customer_id"), F.col("id").cast("string").alias("invoice_no"))
+        firsts = lines.groupBy("customer_id").agg(F.min("invoice_no").alias("first"))
+        joined = join_spread(lines, firsts, "customer_id", ("invoice_no",))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
