@@ -78,7 +78,8 @@ def near_words(words: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.array(*[F.substring("word", start, size) for start, size in starts]))).alias("chunk"),
     )
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    pairs = halves.join(grams, ["length", "chunk"]).filter(once & (F.levenshtein("a", "b", 1) == 1))
+    # The size of the words says little of that of their pieces, so neither side may be gathered for a broadcast.
+    pairs = halves.join(grams.hint("merge"), ["length", "chunk"]).filter(once & (F.levenshtein("a", "b", 1) == 1))
     pairs = pairs.select("a", "a_n", "b", "b_n").distinct()
     ends = [F.struct(F.col(x).alias("word"), F.col(x + "_n").alias("n"), F.col(y).alias("near"), F.col(y + "_n").alias("near_n")) for x, y in ("ab", "ba")]
     return pairs.select(F.inline(F.array(*ends)))
@@ -89,7 +90,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     current = stored(forms.select("word", F.col("form").alias("root")), "spelling_roots")
     while True:
         further = current.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(current.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling_roots")
+        moved = stored(current.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "spelling_roots")
         if moved.filter("next is not null").isEmpty():
             return moved.select("word", "root")
         current = moved.select("word", "root")
@@ -116,5 +117,5 @@ def spelling_variants(documents: DataFrame) -> DataFrame:
         near.select("word", "n_near", F.when(usual, F.col("best.form")).alias("form"), F.when(usual, -F.col("best.rank")).alias("form_n")), "near_words"
     )
     roots = last_forms(near.filter("form is not null"))
-    joined = words.join(near, "word", "left").join(roots, "word", "left")
+    joined = words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return joined.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), "form_n")

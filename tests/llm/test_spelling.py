@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from cohortlens.llm.spelling_variants import spelling_variants
+from cohortlens.llm.spelling_variants import near_words, spelling_variants
 
 
 def differ_by_one(a, b):
@@ -38,3 +38,10 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     assert sum(f is not None for f in form.values()) > 20
     assert {r.word: tuple(r) for r in spelling_variants(documents).collect()} == want
     assert spelling_variants(documents.limit(0)).count() == 0
+
+
+def test_pieces_of_words_are_never_gathered_for_a_broadcast(spark):
+    words = spark.createDataFrame([("lantern", 9), ("lanterns", 3)], "word string, n long")
+    near = near_words(words)
+    assert {(r.word, r.near) for r in near.collect()} == {("lantern", "lanterns"), ("lanterns", "lantern")}
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
