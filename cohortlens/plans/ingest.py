@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import RAW_COLUMNS
+from cohortlens.functions.digest import row_digest
 from cohortlens.operators.feed_audit import confirm_copies, file_fingerprints
 from cohortlens.sources.feed import decoded_lines, parsed_lines
 from cohortlens.sources.store import PartTable, StoredTable, new_version_id
@@ -190,12 +191,15 @@ def append_feed_files(spark: SparkSession, feed: DataFrame, root: str, files_per
 def merge_surplus(target: DataFrame, source: DataFrame) -> DataFrame:
     """Source rows beyond what the target already holds: per distinct row, max(0, source count - target count).
 
-    Both sides are counted together in one grouping. Partial aggregation counts equal rows before the shuffle, so a
-    row repeated a third of all times travels as one count per task. The surplus copies are generated from the counts.
+    Both sides are counted together in one grouping, by a digest of each row, so the target's rows are not moved. Partial
+    aggregation counts equal rows before the shuffle, so a row repeated a third of all times travels as one count per
+    task. The surplus copies are generated from the counts and the source's distinct rows.
     """
     cols = list(RAW_COLUMNS)
-    marked = source.select(*cols, F.lit(1).alias("__extra")).unionByName(target.select(*cols, F.lit(-1).alias("__extra")))
-    surplus = marked.groupBy(*cols).agg(F.sum("__extra").alias("__extra")).filter(F.col("__extra") > 0)
+    row = row_digest(cols).alias("__row")
+    marked = source.select(row, F.lit(1).alias("__extra")).unionByName(target.select(row, F.lit(-1).alias("__extra")))
+    counts = marked.groupBy("__row").agg(F.sum("__extra").alias("__extra")).filter(F.col("__extra") > 0)
+    surplus = source.select(*cols).distinct().select(*cols, row).join(counts, "__row")
     return surplus.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__extra").cast("int"))).alias("__copy")).select(*cols)
 
 

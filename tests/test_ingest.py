@@ -10,7 +10,7 @@ from cohortlens.operators.cleaning import product_sales, valid_sales
 from cohortlens.operators.cohorts import cohort_cells
 from cohortlens.operators.feed_audit import duplicate_feed_files
 from cohortlens.plans.incremental import incremental_cohort_refresh
-from cohortlens.plans.ingest import FeedIngest, merge_feed_into_lines
+from cohortlens.plans.ingest import FeedIngest, merge_feed_into_lines, merge_surplus
 from cohortlens.sources.feed import load_invoice_csv
 from cohortlens.sources.tables import INVOICE_LINES_SCHEMA, read_invoice_feed, read_invoice_lines
 from tests.conftest import data_dir
@@ -100,3 +100,10 @@ def test_merge_matches_a_plain_count_on_the_odd_tables(spark, tmp_path):
     table = str(tmp_path / "odd-lines")
     assert Counter(tuple(r) for r in merge_feed_into_lines(spark, target, frozen, table).collect()) == expected
     assert Counter(tuple(r) for r in merge_feed_into_lines(spark, target, frozen, table).collect()) == expected
+
+
+def test_merge_moves_no_text_of_the_target(spark):
+    lines = read_invoice_lines(spark, data_dir("sf0.001"))
+    plan = merge_surplus(lines, lines.limit(5))._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "Aggregate" in line and "sum(" in line]
+    assert counted and not any("description" in line for line in counted)
