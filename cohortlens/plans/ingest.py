@@ -1,7 +1,8 @@
 """Ingesting export files from the landing feed into a stored raw table, and merging them into the line table.
 
-`FeedIngest` appends files in arrival order, in batches of any size, and can be stopped and restarted at any
-point. Per batch it writes the loaded rows and the quarantined lines as parts named by a fresh batch id, then
+`FeedIngest` appends files in arrival order and can be stopped and restarted at any point. All pending files make one
+batch, so the number of passes over the feed does not grow with the number of files; a caller that wants smaller commits
+can bound the files of a batch. Per batch it writes the loaded rows and the quarantined lines as parts named by a fresh batch id, then
 appends one ledger row per file (loaded, or skipped as a copy of an earlier file). The ledger write is the commit:
 readers take only parts whose batch the ledger names, so a batch cut short is never seen and its files are taken
 again on restart under a new id. Nothing is overwritten or deleted.
@@ -109,25 +110,32 @@ class FeedIngest:
         unsure = known.filter(F.col("status") == COPY).join(grown, "first_file_name", "left_semi")
         return changed.select("file_name", "arrived_at").unionByName(unsure.select("file_name", "arrived_at")).distinct()
 
-    def next_batch(self, feed: DataFrame, files_per_batch: int) -> list[str]:
-        """Names of the next files in arrival order; at most files_per_batch, so bounded on the driver."""
-        rows = self.pending_files(feed).orderBy("arrived_at", "file_name").limit(files_per_batch).collect()
-        return [r["file_name"] for r in rows]
+    def _staged(self, df: DataFrame, batch: str, name: str) -> DataFrame:
+        """df written once for the batch, so that all steps that read it agree."""
+        path = os.path.join(self.root, "staging", batch, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def load_batch(self, feed: DataFrame, names: list[str], history: DataFrame | None = None) -> str:
-        """Load one batch of files and commit it; returns the batch id.
+    def next_batch(self, feed: DataFrame, batch: str, files_per_batch: int | None = None) -> DataFrame:
+        """Names of all pending files, or of the next files_per_batch in arrival order."""
+        pending = self.pending_files(feed)
+        if files_per_batch is not None:
+            pending = pending.orderBy("arrived_at", "file_name").limit(files_per_batch)
+        return self._staged(pending.select("file_name"), batch, "files")
+
+    def load_batch(self, feed: DataFrame, names: DataFrame, batch: str, history: DataFrame | None = None) -> None:
+        """Load the files that `names` lists (one column, file_name) and commit them as one batch.
 
         `history` holds the lines of earlier files, where originals of copies are looked up; it defaults to feed.
         """
         history = feed if history is None else history
-        batch = new_version_id()
-        batch_feed = feed.filter(F.col("file_name").isin(names))
+        batch_feed = feed.join(names, "file_name", "left_semi")
         lines = decoded_lines(batch_feed).select("file_name", "line_no", "arrived_at", "text")
-        prints = file_fingerprints(lines)
+        prints = self._staged(file_fingerprints(lines), batch, "fingerprints")
 
         # Candidates: earlier loaded files and earlier files of this batch with the same fingerprint.
         states = self.file_states()
-        known = states.filter((F.col("status") == LOADED) & ~F.col("file_name").isin(names)).select("file_name", "arrived_at", "n_lines", "fp1", "fp2")
+        known = states.filter(F.col("status") == LOADED).join(names, "file_name", "left_anti").select("file_name", "arrived_at", "n_lines", "fp1", "fp2")
         pool = known.withColumn("new", F.lit(False)).unionByName(prints.withColumn("new", F.lit(True)))
         in_set = Window.partitionBy("n_lines", "fp1", "fp2").orderBy("arrived_at", "file_name")
         ranked = pool.withColumn("rank", F.row_number().over(in_set)).withColumn("first_file_name", F.first("file_name").over(in_set))
@@ -146,10 +154,8 @@ class FeedIngest:
             "fp1",
             "fp2",
         )
-        # The ledger rows decide what is loaded; store them once so rows, quarantine and ledger agree.
-        staged = os.path.join(self.root, "staging", batch)
-        status.coalesce(1).write.mode("errorifexists").parquet(staged)
-        status = self.spark.read.schema(LEDGER_SCHEMA).parquet(staged)
+        # The ledger rows decide what is loaded.
+        status = self._staged(status, batch, "status")
 
         loaded_feed = batch_feed.join(status.filter(F.col("status") == LOADED).select("file_name"), "file_name", "left_semi")
         parsed = parsed_lines(self._without_taken_lines(loaded_feed, names))
@@ -158,29 +164,35 @@ class FeedIngest:
             parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.col("text").alias("line")), batch
         )
         self.ledger.write_part(status.coalesce(1), batch)
-        return batch
 
-    def _without_taken_lines(self, feed: DataFrame, names: list[str]) -> DataFrame:
+    def _without_taken_lines(self, feed: DataFrame, names: DataFrame) -> DataFrame:
         """The lines that no committed batch holds yet; only files taken before have any."""
-        parts = self.ledger_rows().filter(F.col("file_name").isin(names)).select("part").distinct()
+        parts = self.ledger_rows().join(names, "file_name", "left_semi").select("part").distinct()
         if parts.isEmpty():
             return feed
         taken = [t.read_parts(parts, s).select("file_name", "line_no") for t, s in ((self.raw, RAW_FEED_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))]
         return feed.join(taken[0].unionByName(taken[1]), ["file_name", "line_no"], "left_anti")
 
-    def run(self, feed: DataFrame, files_per_batch: int = 50, max_batches: int | None = None) -> DataFrame:
-        """Take pending files batch by batch until none is left (or max_batches were taken); return the stored rows."""
+    def run(self, feed: DataFrame, files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+        """Take all pending files, and return the stored rows.
+
+        They are one batch, unless files_per_batch asks for smaller ones; each batch reads the feed anew. With
+        max_batches, later files are left for the next run.
+        """
         done = 0
         while max_batches is None or done < max_batches:
-            names = self.next_batch(feed, files_per_batch)
-            if not names:
+            batch = new_version_id()
+            names = self.next_batch(feed, batch, files_per_batch)
+            if names.isEmpty():
                 break
-            self.load_batch(feed, names)
+            self.load_batch(feed, names, batch)
             done += 1
+            if files_per_batch is None:
+                break
         return self.stored_rows()
 
 
-def append_feed_files(spark: SparkSession, feed: DataFrame, root: str, files_per_batch: int = 50) -> DataFrame:
+def append_feed_files(spark: SparkSession, feed: DataFrame, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Append all pending feed files to the stored raw table under root and return it."""
     return FeedIngest(spark, root).run(feed, files_per_batch)
 

@@ -1,5 +1,6 @@
 """Restartable ingestion, merge multiplicities and the incremental cohort cells."""
 
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from cohortlens.operators.feed_audit import duplicate_feed_files
 from cohortlens.plans.incremental import incremental_cohort_refresh
 from cohortlens.plans.ingest import FeedIngest, merge_feed_into_lines, merge_surplus
 from cohortlens.sources.feed import load_invoice_csv
-from cohortlens.sources.tables import INVOICE_LINES_SCHEMA, read_invoice_feed, read_invoice_lines
+from cohortlens.sources.tables import INVOICE_FEED_SCHEMA, INVOICE_LINES_SCHEMA, read_invoice_feed, read_invoice_lines
 from tests.conftest import data_dir
 
 
@@ -102,6 +103,22 @@ def test_merge_matches_a_plain_count_on_the_odd_tables(spark, tmp_path):
     assert Counter(tuple(r) for r in merge_feed_into_lines(spark, target, frozen, table).collect()) == expected
 
 
+def feed_of_many_files(spark):
+    """120 made-up files of one sale each; the last one is a copy of the first."""
+    files = []
+    for i in range(120):
+        sale = "{},20001,MUG,2,1/5/2011 8:00,1.50,12345,Malta".format(500000 + i % 119)
+        texts = [",".join(RAW_COLUMNS), sale]
+        files += [(2 * i + n, "f{:03d}".format(i), dt.datetime(2011, 2, 1 + i // 24, i % 24), n + 1, "UTF-8", t.encode()) for n, t in enumerate(texts)]
+    return spark.createDataFrame(files, INVOICE_FEED_SCHEMA)
+
+
+def test_many_files_are_one_batch(spark, tmp_path):
+    ingest = FeedIngest(spark, str(tmp_path / "ingest"))
+    assert ingest.run(feed_of_many_files(spark)).count() == 119
+    assert ingest.committed_batches().count() == 1 and ingest.ledger_rows().count() == 120
+
+
 def test_merge_moves_no_text_of_the_target(spark):
     lines = read_invoice_lines(spark, data_dir("sf0.001"))
     plan = merge_surplus(lines, lines.limit(5))._jdf.queryExecution().optimizedPlan().toString()
