@@ -6,7 +6,8 @@ State under `root`, all as immutable parts committed by one ledger row per appli
   months it touches;
 - spend: per-batch additions to each customer's monthly spend (spend is additive over distinct sales);
 - cells: the cell rows of the cohorts a batch rewrote;
-- ledger: per batch, the source it applied (for example a batch of loaded feed files) and the cohorts it rewrote.
+- ledger: per batch, the sources it applied (for example batches of loaded feed files), one row each, and the cohorts
+  it rewrote.
 
 A batch finds its genuinely new sales, adds their spend, and works out which cohorts change: the cohorts its
 customers belonged to and the cohorts they belong to now (a late first sale moves a customer to an earlier
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,25 +106,35 @@ class IncrementalCohortCells:
 
     # Applying a batch -------------------------------------------------------------------------------------------
 
-    def apply(self, raw: DataFrame, source: str) -> str | None:
-        """Apply new raw invoice lines, labelled `source`; a source already in the ledger is skipped."""
-        if self.applied_sources().filter(F.col("source") == source).limit(1).count():
+    def _fresh_sales(self, candidates: DataFrame, part: str) -> DataFrame:
+        """The candidates that no committed batch holds."""
+        if self._committed().isEmpty():
+            return candidates
+        staged = os.path.join(self.root, "staging", part, "candidates")
+        candidates.write.mode("errorifexists").parquet(staged)
+        candidates = self.spark.read.schema(SALES_SCHEMA).parquet(staged)
+        # Compare with stored sales of the touched months only (partition pruning on invoice_month).
+        months = candidates.select("invoice_month").distinct()
+        stored = self.sales.read_parts(self._committed(), SALES_SCHEMA).join(F.broadcast(months), "invoice_month", "left_semi")
+        return candidates.join(stored, [candidates[c].eqNullSafe(stored[c]) for c in SALE_KEY], "left_anti")
+
+    def apply(self, raw: DataFrame, source: str | Sequence[str]) -> str | None:
+        """Apply new raw invoice lines, labelled `source`; a source already in the ledger is skipped.
+
+        Lines of several sources are applied and committed together; then none of them may be in the ledger yet.
+        """
+        sources = [source] if isinstance(source, str) else list(source)
+        if not self.applied_sources().filter(F.col("source").isin(sources)).isEmpty():
             return None
         part = new_version_id()
         candidates = product_sales(valid_sales(raw), self.cutoff).select(*SALES_SCHEMA.fieldNames())
-        staged_dir = os.path.join(self.root, "staging", part)
-        candidates.write.mode("errorifexists").parquet(os.path.join(staged_dir, "candidates"))
-        candidates = self.spark.read.schema(SALES_SCHEMA).parquet(os.path.join(staged_dir, "candidates"))
-
-        # Deduplicate against stored sales of the touched months only (partition pruning on invoice_month).
-        months = candidates.select("invoice_month").distinct()
-        stored = self.sales.read_parts(self._committed(), SALES_SCHEMA).join(F.broadcast(months), "invoice_month", "left_semi")
-        key = list(SALE_KEY)
-        fresh = candidates.join(stored, [candidates[c].eqNullSafe(stored[c]) for c in key], "left_anti")
-        fresh.write.mode("errorifexists").parquet(os.path.join(staged_dir, "fresh"))
-        fresh = self.spark.read.schema(SALES_SCHEMA).parquet(os.path.join(staged_dir, "fresh"))
+        # The part counts only once the ledger names it, so it can be written first and read back.
+        self.sales.write_part(self._fresh_sales(candidates, part), part, partition_by=("invoice_month",))
+        fresh = self.sales.read_part(part, SALES_SCHEMA)
 
         delta = fresh.groupBy("customer_id", "invoice_month").agg(F.sum("line_total").cast("decimal(18,2)").alias("spend"))
+        self.spend.write_part(delta, part)
+        delta = self.spend.read_part(part, SPEND_SCHEMA)
         before = self.current_spend()
         touched = delta.select("customer_id").distinct()
         old_cohort = before.join(touched, "customer_id", "left_semi").groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
@@ -137,11 +149,10 @@ class IncrementalCohortCells:
             .agg(F.count("*").alias("active_customers"), F.sum("spend").cast("decimal(18,2)").alias("revenue"))
         )
 
-        self.sales.write_part(fresh, part, partition_by=("invoice_month",))
-        self.spend.write_part(delta, part)
         self.cells.write_part(cells, part)
         cohort_list = affected.agg(F.collect_list("cohort_month").alias("cohorts"))
-        entry = cohort_list.select(F.lit(source).alias("source"), F.coalesce("cohorts", F.array().cast("array<date>")).alias("cohorts"))
+        names = F.explode(F.array(*[F.lit(s) for s in sources]))
+        entry = cohort_list.select(names.alias("source"), F.coalesce("cohorts", F.array().cast("array<date>")).alias("cohorts"))
         self.ledger.write_part(entry.coalesce(1), part)
         return part
 
@@ -152,14 +163,14 @@ def incremental_cohort_refresh(
     feed: DataFrame,
     root: str,
     cutoff: dt.date | str = dt.date(2011, 12, 1),
-    files_per_batch: int = 50,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stored cohort cells over the stored invoice lines plus every feed file loaded so far.
 
     The state belongs to one cutoff and one content of the stored lines: when either changes, cells are built anew
-    beside the old ones. Within a state the stored lines are applied once; feed files are loaded through `FeedIngest` (copies skipped, each file once)
-    and every committed feed batch not yet applied to the cells is applied in order. Stopping anywhere and running
-    again finishes the work without applying anything twice.
+    beside the old ones. Within a state the stored lines are applied once; feed files are loaded through `FeedIngest`
+    (copies skipped, each file once), and all committed feed batches not yet applied to the cells are applied together.
+    Stopping anywhere and running again finishes the work without applying anything twice.
     """
     from cohortlens.plans.ingest import RAW_FEED_SCHEMA, FeedIngest
 
@@ -174,8 +185,8 @@ def incremental_cohort_refresh(
         cells.applied_sources().select(F.regexp_replace("source", "^feed:", "").alias("part")), "part", "left_anti"
     )
     # Batch ids are metadata: one per loaded batch of files.
-    for row in pending.orderBy("part").collect():
-        part = row["part"]
-        rows = ingest.raw.read_parts(spark.createDataFrame([(part,)], "part string"), RAW_FEED_SCHEMA)
-        cells.apply(rows.drop("file_name", "line_no"), source="feed:" + part)
+    parts = [row["part"] for row in pending.orderBy("part").collect()]
+    if parts:
+        rows = ingest.raw.read_parts(spark.createDataFrame([(part,) for part in parts], "part string"), RAW_FEED_SCHEMA)
+        cells.apply(rows.drop("file_name", "line_no"), source=["feed:" + part for part in parts])
     return cells.current_cells().orderBy("cohort_month", "month_index")

@@ -176,6 +176,10 @@ class PartTable:
         data = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         return data.join(parts.select("part").distinct(), "part", "left_semi").drop("part")
 
+    def read_part(self, part: str, schema: T.StructType) -> DataFrame:
+        """Rows of one part, whether or not a ledger names it yet."""
+        return self.spark.read.schema(schema).parquet(os.path.join(self.path, "part={}".format(part)))
+
     def read_all(self, schema: T.StructType) -> DataFrame:
         """Every part, with its `part` column; for ledgers, whose every part is committed by being written."""
         full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])

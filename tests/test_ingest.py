@@ -10,7 +10,7 @@ from cohortlens.config import RAW_COLUMNS
 from cohortlens.operators.cleaning import product_sales, valid_sales
 from cohortlens.operators.cohorts import cohort_cells
 from cohortlens.operators.feed_audit import duplicate_feed_files
-from cohortlens.plans.incremental import incremental_cohort_refresh
+from cohortlens.plans.incremental import IncrementalCohortCells, incremental_cohort_refresh
 from cohortlens.plans.ingest import FeedIngest, merge_feed_into_lines, merge_surplus
 from cohortlens.sources.feed import load_invoice_csv
 from cohortlens.sources.tables import INVOICE_FEED_SCHEMA, INVOICE_LINES_SCHEMA, read_invoice_feed, read_invoice_lines
@@ -119,6 +119,16 @@ def test_many_files_are_one_batch(spark, tmp_path):
     assert ingest.committed_batches().count() == 1 and ingest.ledger_rows().count() == 120
 
 
+def test_loaded_batches_reach_the_cells_together(spark, tmp_path):
+    lines = spark.createDataFrame([], INVOICE_LINES_SCHEMA)
+    cells = incremental_cohort_refresh(spark, lines, feed_of_many_files(spark), str(tmp_path), files_per_batch=50)
+    assert [tuple(r) for r in cells.collect()] == [(dt.date(2011, 1, 1), 0, 1, Decimal("357.00"))]
+    (state,) = (tmp_path / "cells").iterdir()
+    ledger = IncrementalCohortCells(spark, str(state)).ledger_rows()
+    # The stored lines, then three batches of files at once.
+    assert ledger.count() == 4 and ledger.select("part").distinct().count() == 2
+
+
 def test_merge_moves_no_text_of_the_target(spark):
     lines = read_invoice_lines(spark, data_dir("sf0.001"))
     plan = merge_surplus(lines, lines.limit(5))._jdf.queryExecution().optimizedPlan().toString()
