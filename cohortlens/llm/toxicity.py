@@ -1,6 +1,6 @@
 """Toxicity scores of whole texts by a convolutional classifier with thresholds calibrated by language.
 
-The classifier is fitted on a bounded sample of labelled documents; every text is scored whole. The language is
+The classifier learns from all labelled documents, in parallel; every text is scored whole. The language is
 guessed from common function words of the text itself, never read from a column.
 """
 
@@ -10,13 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text_convolution import BUCKETS, ConvolutionalClassifier, WordBuckets, train
+from cohortlens.llm.stages import packed_text
+from cohortlens.llm.text_convolution import BUCKETS, ConvolutionalClassifier, WordBuckets, steps, train
 
-# Most labelled documents that the classifier is fitted on.
-TRAINING_DOCUMENTS = 8000
+# Labelled documents that one partition learns from between two exchanges with the others.
+PARTITION_DOCUMENTS = 8000
+# Documents whose words are handed on together.
+HELD_DOCUMENTS = 500
+# Scores are counted in steps of this size to find the thresholds.
+SCORE_STEP = 0.01
 # Labelled documents of either kind that a language needs for a threshold of its own.
 LEAST_FOR_THRESHOLD = 25
 
@@ -49,50 +56,75 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between scores at which the most texts are told apart rightly."""
-    order = np.argsort(logits)
-    sorted_logits, sorted_labels = logits[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(sorted_labels)]) + np.concatenate([np.cumsum((1 - sorted_labels)[::-1])[::-1], [0]])
-    edges = np.concatenate([[sorted_logits[0] - 1], sorted_logits, [sorted_logits[-1] + 1]])
-    gaps = np.diff(edges)
-    cut = max(np.flatnonzero(wrong == wrong.min()), key=lambda i: gaps[i])
-    return float((edges[cut] + edges[cut + 1]) / 2)
+def _best_threshold(steps: np.ndarray, counts: np.ndarray) -> float:
+    """The middle of the widest gap between scores at which the most texts are told apart rightly.
+
+    counts has the number of texts without and with label 1 for each of the ascending steps.
+    """
+    plain, toxic = counts
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(plain[::-1])[::-1], [0]])
+    edges = np.concatenate([[steps[0] - 1 / SCORE_STEP], steps, [steps[-1] + 1 / SCORE_STEP]])
+    cut = max(np.flatnonzero(wrong == wrong.min()), key=lambda i: edges[i + 1] - edges[i])
+    return float((edges[cut] + edges[cut + 1]) / 2 * SCORE_STEP)
+
+
+def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Word codes and label of every labelled document that is not held out, dealt evenly and kept on disk."""
+    usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
+    usable = usable.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    partitions = -(-usable.count() // PARTITION_DOCUMENTS) or 1
+    texts = documents.filter(~is_held_out(F.col("doc_id"))).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets, unpack = WordBuckets(), zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for at in range(0, len(batch), HELD_DOCUMENTS):
+                part = batch.slice(at, HELD_DOCUMENTS)
+                words = [buckets.of(unpack(text.as_py()).decode()).tobytes() for text in part.column(0)]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), part.column(1)], ["words", "toxic"])
+
+    # Labels grow with the documents, so they are never gathered for a broadcast.
+    labelled = packed_text(texts).join(usable.hint("merge"), "doc_id").select("packed", "toxic").repartition(partitions)
+    in_any_order = labelled.sortWithinPartitions(F.xxhash64("packed"), "toxic")
+    return in_any_order.mapInArrow(hashed, "words binary, toxic int").persist(StorageLevel.DISK_ONLY)
+
+
+def _thresholds(labelled: DataFrame, model: ConvolutionalClassifier) -> np.ndarray:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, language_of_bucket = model.tables(), _language_of_bucket()
+        for texts, toxic in steps(batches):
+            score = np.rint(np.clip(model.logits(texts, tables), -30, 30) / SCORE_STEP).astype(np.int64)
+            language = np.array([_language(t, language_of_bucket) for t in texts])
+            yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(score), pa.array(toxic)], ["language", "score", "toxic"])
+
+    scores = labelled.mapInArrow(scored, "language long, score long, toxic int").groupBy("language", "score")
+    table = scores.agg(F.count_if(F.col("toxic") == 0).alias("plain"), F.count_if(F.col("toxic") != 0).alias("toxic")).toArrow()
+    language, score, *counts = (column.to_numpy() for column in table.columns)
+
+    def best(own: np.ndarray, least: int) -> float | None:
+        steps_found, place = np.unique(score[own], return_inverse=True)
+        both = np.array([np.bincount(place, n[own], len(steps_found)) for n in counts])
+        return _best_threshold(steps_found, both) if both.sum(1).min() >= least else None
+
+    common = best(np.ones(len(score), bool), 1)
+    if common is None:
+        common = (score.max() * SCORE_STEP if len(score) else model.logits([np.empty(0, np.int64)])[0]) + 1
+    own = [best(language == number, LEAST_FOR_THRESHOLD) for number in range(len(LANGUAGES))]
+    return np.array([common if t is None else t for t in [*own, common]])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[ConvolutionalClassifier, np.ndarray]:
-    """The classifier and its thresholds, from at most TRAINING_DOCUMENTS labelled documents.
+    """The classifier and its thresholds, from all labelled documents that are not held out.
 
     There is one threshold for each language, and a common one at the end for texts of no known language.
 
     Held-out documents and rows without a label are never used. Without any labelled text the classifier gives the
     same low score to every text. A language with few examples takes the threshold of all languages together.
     """
-    usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    sample = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCUMENTS)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = WordBuckets()
-        for batch in batches:
-            words = [buckets.of(text).tobytes() for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), batch.column(1)], ["words", "toxic"])
-
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
-    rows = labelled.mapInArrow(hashed, "words binary, toxic int").collect()
-    texts = [np.frombuffer(r["words"], np.int64) for r in rows]
-    toxic = np.array([r["toxic"] for r in rows], np.float64)
-    if not texts:
-        texts, toxic = [np.empty(0, np.int64)], np.zeros(1)
-    model = train(texts, toxic)
-    tables = model.tables()
-    logits = np.concatenate([model.logits(texts[i : i + 100], tables) for i in range(0, len(texts), 100)])
-    language_of_bucket = _language_of_bucket()
-    language = np.array([_language(t, language_of_bucket) for t in texts])
-    thresholds = np.full(len(LANGUAGES) + 1, _best_threshold(logits, toxic) if 0 < toxic.sum() < len(toxic) else logits.max() + 1)
-    for number in range(len(LANGUAGES)):
-        own = language == number
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= LEAST_FOR_THRESHOLD:
-            thresholds[number] = _best_threshold(logits[own], toxic[own])
+    labelled = _labelled_words(documents, labels)
+    model = train(labelled)
+    thresholds = _thresholds(labelled, model)
+    labelled.unpersist()
     return model, thresholds
 
 

@@ -135,6 +135,25 @@ def test_toxicity_on_held_out_documents(spark, no_documents):
     assert toxicity.drop_toxic(no_documents, marked).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Insults made up for the test, each in six of 24,000 labelled documents: too rare to be known from a part of them."""
+    ids = spark.range(30_000).select("id", toxicity.is_held_out(F.col("id")).alias("held_out")).collect()
+    known, held_out = [r.id for r in ids if not r.held_out], [r.id for r in ids if r.held_out]
+    texts = {r.id: f"calm words about the harbour and boat {r.id % 50}" for r in ids}
+    insults = [a + b + "xx" for a in ("bla", "gro", "sni", "fru", "klu") for b in "bdfgklmnprst"]
+    toxic = set()
+    for i, insult in enumerate(insults):
+        for doc_id in [*known[i :: len(insults)][:6], held_out[i]]:
+            texts[doc_id] += " " + insult
+            toxic.add(doc_id)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    marked = spark.createDataFrame([(i, int(i in toxic)) for i in known], "doc_id long, toxic int")
+    model, thresholds = toxicity.fit_toxicity(documents, marked)
+    scored = toxicity.score_toxicity(documents.filter(toxicity.is_held_out(F.col("doc_id"))), model, thresholds).collect()
+    assert np.mean([r.toxicity >= 0.5 for r in scored if r.doc_id in toxic]) > 0.9
+    assert np.mean([r.toxicity >= 0.5 for r in scored if r.doc_id not in toxic]) < 0.01
+
+
 def test_very_long_words_take_no_long_time(spark):
     """A word of a million letters, as in encoded images; time that grows with its square would take hours."""
     documents = spark.createDataFrame([(1, "a" * 1_000_000 + "\nA short line of prose.")], "doc_id long, text string")
