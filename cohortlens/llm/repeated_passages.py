@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from cohortlens.llm.stages import packed_text, stored
+from cohortlens.llm.stages import packed_text, portions, stored
 from cohortlens.llm.suffix_array import suffix_array
 
 PASSAGE = 200
@@ -88,7 +88,7 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
                 part.clear()
             return pa.RecordBatch.from_arrays(columns, names)
 
-        for batch in batches:
+        for batch in portions(batches):
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = value.as_py()
                 own, first, last = anchors(text)
@@ -229,7 +229,7 @@ def _compared_contexts(contexts: DataFrame) -> DataFrame:
             columns = [pa.array(np.array(row)[found]), pa.array(origin + first), pa.array(origin + last + PASSAGE)]
             return pa.RecordBatch.from_arrays(columns, ["row", "first", "end"])
 
-        for batch in batches:
+        for batch in portions(batches):
             held += zip(*(column.to_pylist() for column in batch.columns), strict=True)
             if len(held) >= _COMPARED and held[0][0] != held[-1][0]:
                 cut = next(i for i in range(len(held) - 1, 0, -1) if held[i - 1][0] != held[-1][0])
@@ -254,7 +254,7 @@ def _context_texts(needed: DataFrame, packed: DataFrame) -> DataFrame:
             out.clear()
             return pa.RecordBatch.from_arrays(arrays, ["gram", "row", "at", "before", "text"])
 
-        for batch in batches:
+        for batch in portions(batches):
             for row, packed_text, places in zip(*batch.columns, strict=True):
                 text = unpack(packed_text.as_py())
                 for place in places.as_py():
@@ -298,7 +298,7 @@ def _cut(documents: DataFrame, whole_characters: bool) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for packed, own in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 text = unpack(packed)

@@ -60,12 +60,19 @@ def without_copies(documents: DataFrame, key: Column, copies: DataFrame) -> Data
     return single.select("document.*").unionByName(first.select("document.*"))
 
 
+def portions(batches: Iterator[pa.RecordBatch], n_rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts at a time beside the batch itself."""
+    for batch in batches:
+        for at in range(0, len(batch), n_rows):
+            yield batch.slice(at, n_rows)
+
+
 def packed_text(documents: DataFrame) -> DataFrame:
     """Compress texts for joins that move them: the last column, `text` (UTF-8 bytes), becomes `packed`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in portions(batches):
             texts = pa.array([compress(t) for t in batch.columns[-1].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*batch.schema.names[:-1], "packed"])
 

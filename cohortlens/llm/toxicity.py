@@ -15,13 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stages import packed_text
+from cohortlens.llm.stages import packed_text, portions
 from cohortlens.llm.text_convolution import BUCKETS, ConvolutionalClassifier, WordBuckets, steps, train
 
 # Labelled documents that one partition learns from between two exchanges with the others.
 PARTITION_DOCUMENTS = 8000
-# Documents whose words are handed on together.
-HELD_DOCUMENTS = 500
 # Scores are counted in steps of this size to find the thresholds.
 SCORE_STEP = 0.01
 # Labelled documents of either kind that a language needs for a threshold of its own.
@@ -77,11 +75,9 @@ def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, unpack = WordBuckets(), zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for at in range(0, len(batch), HELD_DOCUMENTS):
-                part = batch.slice(at, HELD_DOCUMENTS)
-                words = [buckets.of(unpack(text.as_py()).decode()).tobytes() for text in part.column(0)]
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), part.column(1)], ["words", "toxic"])
+        for batch in portions(batches):
+            words = [buckets.of(unpack(text.as_py()).decode()).tobytes() for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), batch.column(1)], ["words", "toxic"])
 
     # Labels grow with the documents, so they are never gathered for a broadcast.
     labelled = packed_text(texts).join(usable.hint("merge"), "doc_id").select("packed", "toxic").repartition(partitions)
