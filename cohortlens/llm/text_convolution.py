@@ -10,13 +10,14 @@ changes are averaged after each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import prod
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ ROUNDS = 4
 # Texts and words that a step of training reads at most; a longer text is a step of its own.
 _STEP_TEXTS = 128
 _STEP_WORDS = 400_000
+# A row of the training data is one step: the compressed word codes of its texts, their numbers of words, their labels.
+STEP = "words binary, lengths array<long>, labels array<int>"
 # Changes are averaged as whole multiples of this, so that their order does not matter.
 _UNIT = 2.0**-20
 
@@ -54,7 +57,7 @@ class WordBuckets(dict):
     A code holds two buckets: that of the word times BUCKETS, plus that of its first letters.
     """
 
-    def __init__(self, max_words: int = 400_000):
+    def __init__(self, max_words: int = 200_000):
         self.max_words = max_words
 
     def __missing__(self, word: str) -> int:
@@ -120,12 +123,40 @@ def part_of(parameters: np.ndarray, name: str) -> np.ndarray:
     return parameters[-_LAST_ROWS:].reshape(-1)[at : at + prod(_SHAPES[name])].reshape(_SHAPES[name])
 
 
+def packed_steps(texts: Iterable[np.ndarray], labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Put the word codes and labels of texts into rows of STEP, one at a time."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+
+    def packed(held: list[np.ndarray], own_labels: np.ndarray) -> pa.RecordBatch:
+        columns = [compress(np.concatenate(held).tobytes())], [[len(t) for t in held]], [own_labels]
+        types = pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), ["words", "lengths", "labels"])
+
+    held, n_words, i = [], 0, 0
+    for i, text in enumerate(texts):
+        if held and (len(held) == _STEP_TEXTS or n_words + len(text) > _STEP_WORDS):
+            yield packed(held, labels[i - len(held) : i])
+            held, n_words = [], 0
+        held.append(text)
+        n_words += len(text)
+    if held:
+        yield packed(held, labels[i + 1 - len(held) :])
+
+
+def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Texts and labels of each row of STEP; only one step is unpacked at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for words, lengths, labels in zip(*batch.columns, strict=True):
+            codes = np.frombuffer(unpack(words.as_buffer()), np.int64)
+            yield np.split(codes, np.cumsum(lengths.values.to_numpy())[:-1]), labels.values.to_numpy()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts, and in how many of label 1, each bucket occurs; bucket -1 counts the texts themselves."""
     seen = np.zeros((2, BUCKETS + 1), np.int64)
-    for batch in batches:
-        for words, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            text = np.frombuffer(words.as_buffer(), np.int64)
+    for texts, labels in steps(batches):
+        for text, label in zip(texts, labels, strict=True):
             buckets = np.append(np.unique([text // BUCKETS, text % BUCKETS]), BUCKETS)
             seen[0, buckets] += 1
             seen[1, buckets] += label
@@ -157,22 +188,6 @@ def _informed_start(labelled: DataFrame) -> ConvolutionalClassifier:
     return model
 
 
-def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Texts and labels in portions for one step of training; only one batch is held."""
-    for batch in batches:
-        labels = batch.column(1).to_numpy()
-        texts, n_words = [], 0
-        for i, words in enumerate(batch.column(0)):
-            text = np.frombuffer(words.as_buffer(), np.int64)
-            if texts and (len(texts) == _STEP_TEXTS or n_words + len(text) > _STEP_WORDS):
-                yield texts, labels[i - len(texts) : i]
-                texts, n_words = [], 0
-            texts.append(text)
-            n_words += len(text)
-        if texts:
-            yield texts, labels[len(labels) - len(texts) :]
-
-
 def _gradient(model: ConvolutionalClassifier, texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the parameters that the texts' scores depend on, and the gradient of the logistic loss there."""
     padded, starts = model.padded(texts)
@@ -234,24 +249,33 @@ def _learn(model: ConvolutionalClassifier, batches: Iterator[pa.RecordBatch], ra
     return changed
 
 
-def train(labelled: DataFrame, rate: float = 0.01) -> ConvolutionalClassifier:
-    """Fit to all rows of labelled: words (codes of a text, as bytes) and a label, 0 or 1.
-
-    In each round every partition learns from all of its texts, starting from the common model, which then moves by the
-    mean change. An embedding moves by the mean over the partitions that changed it.
-    """
-    model = _informed_start(labelled)
+def _mean_changes(labelled: DataFrame, model: ConvolutionalClassifier, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the parameters that any partition changed when it learned from its texts, and their mean changes."""
+    common = labelled.sparkSession.sparkContext.broadcast(model)
     names = [f"change_{i}" for i in range(DIMENSIONS)]
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ConvolutionalClassifier(model.rows, model.parameters.copy())
+        before = common.value.parameters
+        own = ConvolutionalClassifier(common.value.rows, before.copy())
         changed = np.flatnonzero(_learn(own, batches, rate))
-        units = np.rint((own.parameters[changed] - model.parameters[changed]) / _UNIT).astype(np.int32)
+        units = np.rint((own.parameters[changed] - before[changed]) / _UNIT).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(changed), *map(pa.array, units.T.copy())], ["row", *names])
 
+    found = labelled.mapInArrow(changes, "row long, " + ", ".join(f"{n} int" for n in names))
+    mean = found.groupBy("row").agg(*(F.avg(n).cast("float").alias(n) for n in names)).toArrow()
+    common.destroy()  # each round has a model of its own, and executors would keep them all
+    row, *columns = (column.to_numpy() for column in mean.columns)
+    return row, np.stack(columns, axis=1) * np.float32(_UNIT)
+
+
+def train(labelled: DataFrame, rate: float = 0.01) -> ConvolutionalClassifier:
+    """Fit to all rows of labelled, which are steps as in STEP with labels 0 or 1.
+
+    In each round every partition learns from all of its texts, starting from the common model, which then moves by the
+    mean change. An embedding moves by the mean over the partitions that changed it.
+    """
+    model = _informed_start(labelled)
     for _ in range(ROUNDS):
-        found = labelled.mapInArrow(changes, "row long, " + ", ".join(f"{n} int" for n in names))
-        mean = found.groupBy("row").agg(*(F.avg(n).cast("float").alias(n) for n in names)).toArrow()
-        row, *columns = (column.to_numpy() for column in mean.columns)
-        model.parameters[row] += np.stack(columns, axis=1) * np.float32(_UNIT)
+        row, change = _mean_changes(labelled, model, rate)
+        model.parameters[row] += change
     return model

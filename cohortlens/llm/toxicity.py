@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stages import packed_text, portions
-from cohortlens.llm.text_convolution import BUCKETS, ConvolutionalClassifier, WordBuckets, steps, train
+from cohortlens.llm.stages import packed_text
+from cohortlens.llm.text_convolution import BUCKETS, STEP, ConvolutionalClassifier, WordBuckets, packed_steps, steps, train
 
 # Labelled documents that one partition learns from between two exchanges with the others.
 PARTITION_DOCUMENTS = 8000
@@ -67,7 +67,7 @@ def _best_threshold(steps: np.ndarray, counts: np.ndarray) -> float:
 
 
 def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Word codes and label of every labelled document that is not held out, dealt evenly and kept on disk."""
+    """Word codes and labels of all labelled documents that are not held out, dealt evenly and kept on disk as steps."""
     usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     usable = usable.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     partitions = -(-usable.count() // PARTITION_DOCUMENTS) or 1
@@ -75,18 +75,21 @@ def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, unpack = WordBuckets(), zstandard.ZstdDecompressor().decompress
-        for batch in portions(batches):
-            words = [buckets.of(unpack(text.as_py()).decode()).tobytes() for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), batch.column(1)], ["words", "toxic"])
+        for batch in batches:
+            texts = (buckets.of(unpack(text.as_py()).decode()) for text in batch.column(0))
+            yield from packed_steps(texts, batch.column(1).to_numpy())
 
     # Labels grow with the documents, so they are never gathered for a broadcast.
     labelled = packed_text(texts).join(usable.hint("merge"), "doc_id").select("packed", "toxic").repartition(partitions)
     in_any_order = labelled.sortWithinPartitions(F.xxhash64("packed"), "toxic")
-    return in_any_order.mapInArrow(hashed, "words binary, toxic int").persist(StorageLevel.DISK_ONLY)
+    return in_any_order.mapInArrow(hashed, STEP).persist(StorageLevel.DISK_ONLY)
 
 
 def _thresholds(labelled: DataFrame, model: ConvolutionalClassifier) -> np.ndarray:
+    common = labelled.sparkSession.sparkContext.broadcast(model)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = common.value
         tables, language_of_bucket = model.tables(), _language_of_bucket()
         for texts, toxic in steps(batches):
             score = np.rint(np.clip(model.logits(texts, tables), -30, 30) / SCORE_STEP).astype(np.int64)
@@ -95,6 +98,7 @@ def _thresholds(labelled: DataFrame, model: ConvolutionalClassifier) -> np.ndarr
 
     scores = labelled.mapInArrow(scored, "language long, score long, toxic int").groupBy("language", "score")
     table = scores.agg(F.count_if(F.col("toxic") == 0).alias("plain"), F.count_if(F.col("toxic") != 0).alias("toxic")).toArrow()
+    common.destroy()
     language, score, *counts = (column.to_numpy() for column in table.columns)
 
     def best(own: np.ndarray, least: int) -> float | None:
@@ -127,13 +131,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[Convolutional
 def toxicity_of(text: Column, model: ConvolutionalClassifier, thresholds: np.ndarray) -> Column:
     """Toxicity of a text, from 0 to 1; 0.5 is the threshold of its language. A missing text counts as empty.
 
-    Only the text goes to Python, and only the score comes back.
+    Only the text goes to Python, and only the score comes back. Tasks work out the model's tables themselves, which are
+    three times as large as the model.
     """
-    tables = model.tables()
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        buckets, language_of_bucket = WordBuckets(), _language_of_bucket()
+        buckets, tables, language_of_bucket = WordBuckets(), model.tables(), _language_of_bucket()
         for batch in batches:
             logits = np.empty(len(batch))
             for i, value in enumerate(batch):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import licence_scan, line_cleaning, line_templates, toxicity
 from cohortlens.llm import licence_templates as templates
 from cohortlens.llm.licence_templates import APACHE
+from cohortlens.llm.text_convolution import steps
 
 
 def test_line_measures(corpus, corpus_rows, no_documents):
@@ -161,3 +162,17 @@ def test_very_long_words_take_no_long_time(spark):
     assert line_cleaning.clean_lines(documents).first().n_words == 6
     assert line_templates.drop_recurring_lines(documents).first().n_dropped == 0
     assert time.monotonic() - start < 60
+
+
+def test_training_data_is_kept_compressed(spark):
+    """Every round of training reads it from disk, so it is stored for as long as all of them take."""
+    words = ["harbour", "boat", "letter", "winter", "bridge", "captain", "council"]
+    rows = [(i, " ".join(words[(i + k * k) % 7] for k in range(200))) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    kept = toxicity._labelled_words(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    n_texts = labels.filter(~toxicity.is_held_out(F.col("doc_id"))).count()
+    assert kept.agg(F.sum(F.octet_length("words"))).first()[0] < n_texts * 200
+    found = [(texts, marks) for texts, marks in steps(kept.toArrow().to_batches())]
+    assert sum(len(marks) for _, marks in found) == n_texts
+    assert all(len(text) == 200 for texts, _ in found for text in texts)
+    kept.unpersist()
