@@ -1,8 +1,8 @@
 """A small convolutional text classifier in numpy: hashed word embeddings, several filter widths, max pooling.
 
-A filter of width w reads w neighbouring words. As it is linear, each filter place has a table of what every known
-word adds there, and the response at a position is a sum of w table rows. Each filter keeps its largest response
-over the whole text, so a text of any length gives the same number of features.
+A filter of width w reads w neighbouring words. As it is linear, the response at a position is the sum of what each of
+the w words adds in its place. Each filter keeps its largest response over the whole text, so a text of any length gives
+the same number of features.
 
 Training reads every labelled text. Each partition of the texts learns from a copy of the common model, and the
 changes are averaged after each round.
@@ -91,16 +91,13 @@ class ConvolutionalClassifier:
         rows = self.rows[codes // BUCKETS]
         return np.where(rows > 0, rows, self.rows[codes % BUCKETS])
 
-    def tables(self) -> np.ndarray:
-        return np.matmul(self.embeddings, self.part("filters"))
-
-    def responses(self, tables: np.ndarray, padded: np.ndarray) -> np.ndarray:
-        """Positions x widths x FILTERS."""
-        n = len(padded) - _PAD
+    def responses(self, vectors: np.ndarray) -> np.ndarray:
+        """Positions x widths x FILTERS, from the embeddings of the words of padded texts."""
+        n = len(vectors) - _PAD
         out = np.empty((n, len(WIDTHS), FILTERS), np.float32)
         out[:] = self.part("bias")
         for place, (w, k) in enumerate(_PLACES):
-            out[:, w] += tables[place][padded[k : k + n]]
+            out[:, w] += vectors[k : k + n] @ self.part("filters")[place]
         return out
 
     def padded(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +106,11 @@ class ConvolutionalClassifier:
         starts = np.concatenate([[0], np.cumsum([len(t) for t in spaced])[:-1]]).astype(np.int64)
         return np.concatenate([*spaced, np.zeros(_PAD, self.rows.dtype)]), starts
 
-    def logits(self, texts: list[np.ndarray], tables: np.ndarray | None = None) -> np.ndarray:
+    def logits(self, texts: list[np.ndarray]) -> np.ndarray:
         if not texts:
             return np.empty(0)
         padded, starts = self.padded(texts)
-        best = np.maximum.reduceat(self.responses(self.tables() if tables is None else tables, padded), starts, axis=0)
+        best = np.maximum.reduceat(self.responses(self.embeddings[padded]), starts, axis=0)
         return np.maximum(best, 0).reshape(len(texts), -1) @ self.part("weights") + self.part("offset")[0]
 
 
@@ -196,7 +193,7 @@ def _gradient(model: ConvolutionalClassifier, texts: list[np.ndarray], labels: n
     known, local = np.flatnonzero(in_use), (np.cumsum(in_use, dtype=np.int32) - 1)[padded]
     used = np.concatenate([known, np.arange(len(model.embeddings), len(model.parameters))])
     filters, weights, embeddings = model.part("filters"), model.part("weights"), model.embeddings[known]
-    responses = model.responses(np.matmul(embeddings, filters), local)
+    responses = model.responses(embeddings[local])
     best = np.maximum.reduceat(responses, starts, axis=0)
     features = np.maximum(best, 0).reshape(len(texts), -1)
     error = (1 / (1 + np.exp(-(features @ weights + model.part("offset")[0]))) - labels) / len(texts)

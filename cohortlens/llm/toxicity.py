@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.stages import packed_text
@@ -89,10 +89,9 @@ def _thresholds(labelled: DataFrame, model: ConvolutionalClassifier) -> np.ndarr
     common = labelled.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = common.value
-        tables, language_of_bucket = model.tables(), _language_of_bucket()
+        language_of_bucket = _language_of_bucket()
         for texts, toxic in steps(batches):
-            score = np.rint(np.clip(model.logits(texts, tables), -30, 30) / SCORE_STEP).astype(np.int64)
+            score = np.rint(np.clip(common.value.logits(texts), -30, 30) / SCORE_STEP).astype(np.int64)
             language = np.array([_language(t, language_of_bucket) for t in texts])
             yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(score), pa.array(toxic)], ["language", "score", "toxic"])
 
@@ -131,18 +130,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[Convolutional
 def toxicity_of(text: Column, model: ConvolutionalClassifier, thresholds: np.ndarray) -> Column:
     """Toxicity of a text, from 0 to 1; 0.5 is the threshold of its language. A missing text counts as empty.
 
-    Only the text goes to Python, and only the score comes back. Tasks work out the model's tables themselves, which are
-    three times as large as the model.
+    Only the text goes to Python, and only the score comes back.
     """
+    common = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        buckets, tables, language_of_bucket = WordBuckets(), model.tables(), _language_of_bucket()
+        buckets, language_of_bucket = WordBuckets(), _language_of_bucket()
         for batch in batches:
             logits = np.empty(len(batch))
             for i, value in enumerate(batch):
                 words = buckets.of(value.as_py())
-                logits[i] = model.logits([words], tables)[0] - thresholds[_language(words, language_of_bucket)]
+                logits[i] = common.value.logits([words])[0] - thresholds[_language(words, language_of_bucket)]
             yield pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())
 
     return score(text)

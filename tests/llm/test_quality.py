@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import licence_scan, line_cleaning, line_templates, toxicity
 from cohortlens.llm import licence_templates as templates
 from cohortlens.llm.licence_templates import APACHE
-from cohortlens.llm.text_convolution import steps
+from cohortlens.llm.text_convolution import BUCKETS, ConvolutionalClassifier, steps
 
 
 def test_line_measures(corpus, corpus_rows, no_documents):
@@ -176,3 +177,16 @@ def test_training_data_is_kept_compressed(spark):
     assert sum(len(marks) for _, marks in found) == n_texts
     assert all(len(text) == 200 for texts, _ in found for text in texts)
     kept.unpersist()
+
+
+def test_scoring_a_text_takes_little_memory_beside_the_model():
+    """Every worker holds a model of its own, so what it derives from the whole vocabulary counts several times."""
+    rng = np.random.default_rng(3)
+    model = ConvolutionalClassifier(np.arange(BUCKETS, dtype=np.int32), rng.normal(0, 0.1, (BUCKETS + 20, 16)).astype(np.float32))
+    text = rng.integers(0, BUCKETS, 1000) * BUCKETS
+    tracemalloc.start()
+    score = model.logits([text])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isfinite(score)
+    assert peak < model.parameters.nbytes / 10
