@@ -13,8 +13,10 @@ passages choosing them cover:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,14 @@ _BEFORE = _CHOICES - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SIGNED = 1 << 63
 
-# Contexts compared at a time, apart from the rest of the last group.
+# An anchor's hash, row and position, how many bytes of its surroundings stand before it, and the surroundings.
+Context = tuple[int, int, int, int, bytes]
+
+# Contexts compared at a time, if no single part has more.
 _COMPARED = 5_000
+# Contexts up to which a group is compared whole, and places of passages that are compared together in larger ones.
+_WHOLE = 500
+_STEP = 25
 # Anchors or contexts that a task holds before it hands them on.
 _HELD = 20_000
 
@@ -216,25 +224,47 @@ def _repeated_starts(groups: list[int], before: list[int], texts: list[bytes]) -
     return held, first[held], last[held]
 
 
+def _parts(group: list[Context]) -> Iterator[list[Context]]:
+    """Divide a large group of contexts, so that those with a passage in common still meet; a small one stays whole.
+
+    Passages that start at neighbouring places before the anchor have most of their bytes in common, so for each run of
+    _STEP places only contexts with the same such bytes can share a passage. They are cut to what these passages cover.
+    """
+    if len(group) <= _WHOLE:
+        yield group
+        return
+    for nearest in range(0, _CHOICES, _STEP):
+        farthest = min(nearest + _STEP - 1, _BEFORE)
+        parts = defaultdict(list)
+        for gram, row, at, before, text in group:
+            first, end = before - nearest, before + PASSAGE - farthest
+            if first >= 0 and end <= len(text):
+                covered = text[max(0, before - farthest) : before + PASSAGE - nearest]
+                parts[text[first:end]].append((gram, row, at, min(before, farthest), covered))
+        yield from (part for part in parts.values() if len(part) > 1)
+
+
 def _compared_contexts(contexts: DataFrame) -> DataFrame:
     """Spans (row, first, end) repeated within groups of contexts that share an anchor but differ somewhere."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, int, int, bytes]] = []
-
-        def spans(rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
-            gram, row, at, before, text = zip(*rows, strict=True)
-            found, first, last = _repeated_starts(gram, before, text)
+        def spans(parts: list[list[Context]]) -> pa.RecordBatch:
+            numbers = [number for number, part in enumerate(parts) for _ in part]
+            _, row, at, before, text = zip(*chain.from_iterable(parts), strict=True)
+            found, first, last = _repeated_starts(numbers, before, text)
             origin = np.array(at)[found] - _BEFORE
             columns = [pa.array(np.array(row)[found]), pa.array(origin + first), pa.array(origin + last + PASSAGE)]
             return pa.RecordBatch.from_arrays(columns, ["row", "first", "end"])
 
-        for batch in portions(batches):
-            held += zip(*(column.to_pylist() for column in batch.columns), strict=True)
-            if len(held) >= _COMPARED and held[0][0] != held[-1][0]:
-                cut = next(i for i in range(len(held) - 1, 0, -1) if held[i - 1][0] != held[-1][0])
-                yield spans(held[:cut])
-                held = held[cut:]
+        rows = (row for batch in portions(batches) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        held, n_held = [], 0
+        for _, group in groupby(rows, itemgetter(0)):
+            for part in _parts(list(group)):
+                if held and n_held + len(part) > _COMPARED:
+                    yield spans(held)
+                    held, n_held = [], 0
+                held.append(part)
+                n_held += len(part)
         if held:
             yield spans(held)
 
@@ -274,8 +304,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans (row, first, end) that together cover every repeated passage; documents has row (a key) and text (UTF-8)."""
     by_gram = Window.partitionBy("gram")
     by_context = Window.partitionBy("gram", "context")
+    # One sort serves all windows, so a task holds one sorted copy of its anchors.
     found = (
         _anchor_rows(documents)
+        .repartition("gram")
+        .sortWithinPartitions("gram", "context", "row", "at")
         .withColumn("n_equal", F.count("*").over(by_context))
         .withColumn("number", F.row_number().over(by_context.orderBy("row", "at")))
         .withColumn("differs", F.min("context").over(by_gram) != F.max("context").over(by_gram))

@@ -67,6 +67,16 @@ def portions(batches: Iterator[pa.RecordBatch], n_rows: int = 500) -> Iterator[p
             yield batch.slice(at, n_rows)
 
 
+def limit_batches(spark: SparkSession, n_rows: int = 500) -> None:
+    """From now on, the session sends Python at most n_rows rows at a time; a lower limit that is already set stays.
+
+    Executors hold several copies of each batch, so the usual 10,000 rows take much memory when they have whole texts.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(limit)) <= n_rows:
+        spark.conf.set(limit, n_rows)
+
+
 def packed_text(documents: DataFrame) -> DataFrame:
     """Compress texts for joins that move them: the last column, `text` (UTF-8 bytes), becomes `packed`."""
 

@@ -120,24 +120,25 @@ def part_of(parameters: np.ndarray, name: str) -> np.ndarray:
     return parameters[-_LAST_ROWS:].reshape(-1)[at : at + prod(_SHAPES[name])].reshape(_SHAPES[name])
 
 
-def packed_steps(texts: Iterable[np.ndarray], labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+def packed_steps(labelled: Iterable[tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
     """Put the word codes and labels of texts into rows of STEP, one at a time."""
     compress = zstandard.ZstdCompressor(level=3).compress
 
-    def packed(held: list[np.ndarray], own_labels: np.ndarray) -> pa.RecordBatch:
-        columns = [compress(np.concatenate(held).tobytes())], [[len(t) for t in held]], [own_labels]
+    def packed(held: list[np.ndarray], labels: list[int]) -> pa.RecordBatch:
+        columns = [compress(np.concatenate(held).tobytes())], [[len(t) for t in held]], [labels]
         types = pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), ["words", "lengths", "labels"])
 
-    held, n_words, i = [], 0, 0
-    for i, text in enumerate(texts):
+    held, labels, n_words = [], [], 0
+    for text, label in labelled:
         if held and (len(held) == _STEP_TEXTS or n_words + len(text) > _STEP_WORDS):
-            yield packed(held, labels[i - len(held) : i])
-            held, n_words = [], 0
+            yield packed(held, labels)
+            held, labels, n_words = [], [], 0
         held.append(text)
+        labels.append(label)
         n_words += len(text)
     if held:
-        yield packed(held, labels[i + 1 - len(held) :])
+        yield packed(held, labels)
 
 
 def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:

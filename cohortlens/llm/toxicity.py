@@ -75,9 +75,8 @@ def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, unpack = WordBuckets(), zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            texts = (buckets.of(unpack(text.as_py()).decode()) for text in batch.column(0))
-            yield from packed_steps(texts, batch.column(1).to_numpy())
+        rows = (row for batch in batches for row in zip(batch.column(0), batch.column(1).to_pylist(), strict=True))
+        yield from packed_steps((buckets.of(unpack(text.as_py()).decode()), toxic) for text, toxic in rows)
 
     # Labels grow with the documents, so they are never gathered for a broadcast.
     labelled = packed_text(texts).join(usable.hint("merge"), "doc_id").select("packed", "toxic").repartition(partitions)

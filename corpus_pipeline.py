@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame. `run` writes every stage's result as Parquet in the
 cluster's shared folder and reads it again as the next stage's documents, so a lost executor never repeats an
-earlier stage. All stages but the last return the columns of `documents`.
+earlier stage. All stages but the last return the columns of `documents`. Stages that read texts in Python limit the
+session's batches, also for what it runs later.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm import exact_dedup, near_duplicates, packing, repeated_passages, toxicity
 from cohortlens.llm.queries import WORD_TOKENIZER
-from cohortlens.llm.stages import read_documents, read_labels, stored
+from cohortlens.llm.stages import limit_batches, read_documents, read_labels, stored
 from cohortlens.llm.word_tokens import read_tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return toxicity.drop_toxic(docs, read_labels(spark, data_dir))
 
 
@@ -26,14 +28,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return repeated_passages.documents_without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
     return packing.pack_documents(docs, tokenizer, end_id=1)
 

@@ -93,6 +93,34 @@ def test_repeated_passages(corpus, corpus_rows, no_documents):
     assert repeated_passages.documents_without_repeats(corpus).columns == corpus.columns
 
 
+def test_large_groups_around_one_anchor_are_divided():
+    """Surroundings made up for the test share the anchor's bytes and, more or less far, what stands on both sides."""
+    rng, size, gram, most = random.Random(5), repeated_passages.PASSAGE, repeated_passages.GRAM, repeated_passages.PASSAGE - repeated_passages.GRAM
+    anchor, left, right = (bytes(rng.choices(b"abcdef", k=n)) for n in (gram, most, most))
+    group = []
+    for i in range(700):
+        before, after = (rng.choice([0, 10, 60, most]) if rng.random() < 0.2 else most for _ in range(2))
+        same_before, same_after = rng.randrange(before + 1), rng.randrange(after + 1)
+        own = bytes(rng.choices(b"xyz", k=before - same_before)) + left[most - same_before :] + anchor
+        group.append((1, i, 1000, before, own + right[:same_after] + bytes(rng.choices(b"xyz", k=after - same_after))))
+    starts = Counter(text[i : i + size] for *_, text in group for i in range(len(text) - size + 1))
+    want = {}
+    for _, row, _, before, text in group:
+        repeated = [i - before for i in range(len(text) - size + 1) if starts[text[i : i + size]] > 1]
+        if repeated:
+            want[row] = (repeated[0], repeated[-1])
+    parts = list(repeated_passages._parts(group))
+    assert max(map(len, parts)) < len(group) / 2
+    assert all(len(text) <= size + 24 for part in parts for *_, text in part)
+    found = {}
+    for part in parts:
+        _, rows, _, before, texts = zip(*part, strict=True)
+        for i, first, last in zip(*repeated_passages._repeated_starts([0] * len(part), before, texts), strict=True):
+            low, high = found.get(rows[i], (size, -size))
+            found[rows[i]] = (min(low, first - most), max(high, last - most))
+    assert want and found == want
+
+
 def test_recurring_lines(spark, no_documents):
     texts = [f"Order {i} shipped from depot {i % 7} today\nUnique words number{chr(97 + i)} {chr(97 + i) * 3} stay here" for i in range(25)]
     texts += [None, "", "Order forms lie on the desk upstairs"]
